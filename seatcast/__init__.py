@@ -7,3 +7,16 @@ stay on the executors.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "models"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers,
+    so grouped pandas functions run on executors that do not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -1,0 +1,211 @@
+"""A dense ReLU network for regression, trained data-parallel on Spark.
+
+Each epoch is one Spark job: every partition starts from the current weights, runs
+mini-batch Adam over its own rows (with optional L2 penalty and dropout), and returns
+its weights and row count; the driver averages them by row count (federated
+averaging). The same job scores the validation rows with the incoming weights, so the
+validation loss of every epoch is a Spark aggregate. Only weights travel to the driver.
+Partitions hold at least ``min_rows_per_partition`` rows, so a small table trains as
+one serial pass and a large one spreads over the cluster.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seatcast.functions.scalar import hash_uniform
+
+
+def init_params(sizes: Sequence[int], seed: int) -> list[np.ndarray]:
+    """Glorot-uniform weights and zero biases, as a flat list [W1, b1, W2, b2, ...]."""
+    rng = np.random.default_rng(seed)
+    params = []
+    for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
+        limit = np.sqrt(6.0 / (fan_in + fan_out))
+        params.append(rng.uniform(-limit, limit, size=(fan_in, fan_out)))
+        params.append(np.zeros(fan_out))
+    return params
+
+
+def forward(params: list[np.ndarray], x: np.ndarray, dropout: float = 0.0, rng=None):
+    acts, masks = [x], []
+    h = x
+    n_layers = len(params) // 2
+    for i in range(n_layers):
+        z = h @ params[2 * i] + params[2 * i + 1]
+        if i < n_layers - 1:
+            h = np.maximum(z, 0.0)
+            if dropout > 0 and rng is not None:
+                mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+                h = h * mask
+            else:
+                mask = None
+            masks.append(mask)
+        else:
+            h = z
+        acts.append(h)
+    return acts, masks
+
+
+def predict(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    return forward(params, x)[0][-1][:, 0]
+
+
+def gradients(params, x, y, l2: float, dropout: float, rng):
+    acts, masks = forward(params, x, dropout, rng)
+    n = x.shape[0]
+    n_layers = len(params) // 2
+    grads = [None] * len(params)
+    delta = 2.0 * (acts[-1][:, 0] - y)[:, None] / n
+    for i in reversed(range(n_layers)):
+        grads[2 * i] = acts[i].T @ delta + 2.0 * l2 * params[2 * i]
+        grads[2 * i + 1] = delta.sum(axis=0)
+        if i > 0:
+            delta = delta @ params[2 * i].T
+            if masks[i - 1] is not None:
+                delta = delta * masks[i - 1]
+            delta = delta * (acts[i] > 0)
+    return grads
+
+
+def adam_epoch(params, state, x, y, batch: int, lr: float, l2: float, dropout: float, seed: int):
+    """One pass of mini-batch Adam over (x, y) in a seeded shuffled order."""
+    rng = np.random.default_rng(seed)
+    m, v, t = state
+    order = rng.permutation(len(y))
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    for start in range(0, len(y), batch):
+        idx = order[start:start + batch]
+        g = gradients(params, x[idx], y[idx], l2, dropout, rng)
+        t += 1
+        for k in range(len(params)):
+            m[k] = b1 * m[k] + (1 - b1) * g[k]
+            v[k] = b2 * v[k] + (1 - b2) * g[k] ** 2
+            m_hat = m[k] / (1 - b1 ** t)
+            v_hat = v[k] / (1 - b2 ** t)
+            params[k] = params[k] - lr * m_hat / (np.sqrt(v_hat) + eps)
+    return params, (m, v, t)
+
+
+def _pack(arrays) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, *arrays)
+    return buf.getvalue()
+
+
+def _unpack(blob: bytes) -> list[np.ndarray]:
+    with np.load(io.BytesIO(blob)) as data:
+        return [data[f"arr_{i}"] for i in range(len(data.files))]
+
+
+@dataclass
+class MlpFit:
+    params: list[np.ndarray]
+    features: list[str]
+    val_losses: list[float] = field(default_factory=list)
+    best_epoch: int = 0
+    stopped_epoch: int = 0
+
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Score with an Arrow-batched pandas function; the weights travel with the task."""
+        from pyspark.sql.functions import pandas_udf
+        params, features = self.params, self.features
+
+        @pandas_udf("double")
+        def score(*cols: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
+            return pd.Series(predict(params, x))
+
+        return df.withColumn(out, score(*[F.col(c) for c in features]))
+
+
+def train_mlp(df: DataFrame, features: Sequence[str], label: str, hidden: Sequence[int], epochs: int = 100,
+              batch: int = 32, lr: float = 1e-3, l2: float = 0.0, dropout: float = 0.0,
+              validation_fraction: float = 0.2, patience: int | None = None, seed: int = 0,
+              key: Sequence[str] = (), min_rows_per_partition: int = 2048) -> MlpFit:
+    """Train on rows of ``df`` (features already numeric and complete).
+
+    A seeded ``validation_fraction`` of the rows (by a hash of the row key) is held out
+    for the validation loss. With ``patience``, training stops after that many epochs
+    without improvement and keeps the best epoch's weights.
+    """
+    features = list(features)
+    spark = df.sparkSession
+    role = F.when(hash_uniform(seed, *key) < validation_fraction, F.lit(1)).otherwise(F.lit(0))
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in features],
+                     F.col(label).cast("double").alias("_y"), role.alias("_val"))
+    n_rows = data.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, n_rows // max(1, min_rows_per_partition)))
+    data = data.repartition(parts).persist()
+    n_in = len(features)
+    params = init_params([n_in, *hidden, 1], seed)
+    state = ([np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0)
+    fit = MlpFit(params, features)
+    best_loss, best_params, since_best = np.inf, params, 0
+    schema = "kind string, n long, sse double, blob binary"
+
+    def run_epoch(cur_params, cur_state, epoch: int, train: bool):
+        blob = _pack(cur_params + cur_state[0] + cur_state[1] + [np.array([cur_state[2]])])
+
+        def task(batches):
+            arrays = _unpack(blob)
+            k = len(arrays[:-1]) // 3
+            p, m, v, t = arrays[:k], arrays[k:2 * k], arrays[2 * k:3 * k], int(arrays[-1][0])
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
+            if pdf.empty:
+                return
+            x = pdf[features].to_numpy(dtype=float)
+            y = pdf["_y"].to_numpy(dtype=float)
+            val = pdf["_val"].to_numpy() == 1
+            if val.any():
+                err = predict(p, x[val]) - y[val]
+                yield pd.DataFrame({"kind": ["val"], "n": [int(val.sum())], "sse": [float(err @ err)], "blob": [b""]})
+            if train and (~val).any():
+                new_p, (nm, nv, nt) = adam_epoch([a.copy() for a in p], ([a.copy() for a in m], [a.copy() for a in v], t),
+                                                 x[~val], y[~val], batch, lr, l2, dropout, seed * 100003 + epoch)
+                yield pd.DataFrame({"kind": ["params"], "n": [int((~val).sum())], "sse": [0.0],
+                                    "blob": [_pack(new_p + nm + nv + [np.array([nt])])]})
+
+        rows = data.mapInPandas(task, schema).collect()
+        val_n = sum(r["n"] for r in rows if r["kind"] == "val")
+        val_loss = sum(r["sse"] for r in rows if r["kind"] == "val") / val_n if val_n else float("nan")
+        updates = [(r["n"], _unpack(r["blob"])) for r in rows if r["kind"] == "params"]
+        if not updates:
+            return cur_params, cur_state, val_loss
+        total = sum(n for n, _ in updates)
+        k = len(cur_params)
+        avg = [sum(n * u[i] for n, u in updates) / total for i in range(3 * k)]
+        t_new = int(max(u[-1][0] for _, u in updates))
+        return avg[:k], (avg[k:2 * k], avg[2 * k:3 * k], t_new), val_loss
+
+    for epoch in range(1, epochs + 1):
+        new_params, new_state, prev_loss = run_epoch(params, state, epoch, train=True)
+        if epoch > 1:
+            fit.val_losses.append(prev_loss)
+            if prev_loss < best_loss:
+                best_loss, best_params, since_best, fit.best_epoch = prev_loss, params, 0, epoch - 1
+            else:
+                since_best += 1
+            if patience is not None and since_best >= patience:
+                fit.stopped_epoch = epoch - 1
+                break
+        params, state = new_params, new_state
+    else:
+        _, _, last_loss = run_epoch(params, state, epochs + 1, train=False)
+        fit.val_losses.append(last_loss)
+        if last_loss < best_loss:
+            best_loss, best_params, fit.best_epoch = last_loss, params, epochs
+        fit.stopped_epoch = epochs
+    data.unpersist()
+    fit.params = best_params if patience is not None else params
+    return fit

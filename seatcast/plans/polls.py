@@ -251,3 +251,72 @@ def poll_sheet_inventory(spark: SparkSession, root: str) -> DataFrame:
                               (F.coalesce(F.col("n_all"), F.lit(0)) - F.coalesce(F.col("n_matched"), F.lit(0))).cast("bigint")))
     return out.select("workbook", "sheet", "n_dates", "first_date", "last_date", "n_measures", "n_bad",
                       "n_missing_dates")
+
+
+def pair_fits_by_date(rows: DataFrame, rcond: float = 1e-10) -> DataFrame:
+    """The pair-intention model fitted separately for every (workbook, date).
+
+    A date has at most 56 pair rows, so each fit is a small grouped pandas task
+    (minimum-norm least squares); dates are fitted in parallel across the cluster.
+    """
+    import numpy as np
+    import pandas as pd
+    levels = sorted(PAIR_GROUPS)
+    terms = ["const"] + [f"demographic_1_{lv}" for lv in levels[1:]] + [f"demographic_2_{lv}" for lv in levels[1:]]
+    fit_rows = pair_rows(rows).filter(F.col("joint_vote_intention").isNotNull())
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        d1 = pdf["demographic_1"].to_numpy()
+        d2 = pdf["demographic_2"].to_numpy()
+        x = np.column_stack([np.ones(len(pdf))] + [(d1 == lv).astype(float) for lv in levels[1:]]
+                            + [(d2 == lv).astype(float) for lv in levels[1:]])
+        coef = np.linalg.lstsq(x, pdf["joint_vote_intention"].to_numpy(dtype=float), rcond=rcond)[0]
+        return pd.DataFrame({"workbook": pdf["workbook"].iloc[0], "date": pdf["date"].iloc[0],
+                             "term": terms, "coef": coef})
+
+    return fit_rows.groupBy("workbook", "date").applyInPandas(fit, "workbook string, date date, term string, coef double")
+
+
+def date_cell_predictions(fits: DataFrame) -> DataFrame:
+    """Prediction for each (gender, grade, age band) cell and date: the mean of the pair
+    model over the six ordered pairs of the cell's three groups, which is
+    const + (sum of the groups' first-member and second-member effects) / 3."""
+    levels = sorted(PAIR_GROUPS)
+    wide = fits.groupBy("workbook", "date").agg(
+        *[F.max(F.when(F.col("term") == t, F.col("coef"))).alias(t) for t in
+          ["const"] + [f"demographic_{k}_{lv}" for k in (1, 2) for lv in levels[1:]]])
+
+    def effect(group: str):
+        if group == levels[0]:
+            return F.lit(0.0)
+        return F.coalesce(F.col(f"demographic_1_{group}"), F.lit(0.0)) + F.coalesce(F.col(f"demographic_2_{group}"), F.lit(0.0))
+
+    cells = []
+    for g in RAKE_DIMS["gender"]:
+        for c in RAKE_DIMS["social_grade"]:
+            for a in RAKE_DIMS["age_band"]:
+                pred = F.coalesce(F.col("const"), F.lit(0.0)) + (effect(g) + effect(c) + effect(a)) / F.lit(3.0)
+                cells.append(F.struct(F.lit(g).alias("gender"), F.lit(c).alias("social_grade"),
+                                      F.lit(a).alias("age_band"), pred.alias("prediction")))
+    return wide.select("workbook", "date", F.inline(F.array(*cells)))
+
+
+MAX_BROADCAST_CELLS = 2_000_000
+
+
+def pairwise_poststrat(spark: SparkSession, root: str) -> DataFrame:
+    """Post-stratified Conservative intention per seat and poll date: the pair model of
+    each date predicts every census cell, weighted by the cell's share of the seat's
+    adults (not renormalised; ``covered`` is the share with a prediction)."""
+    from seatcast.plans.census import load_census, poststrat_cells
+    preds = date_cell_predictions(pair_fits_by_date(load_crosstab(spark, root)))
+    cells = poststrat_cells(load_census(spark, root)).select(
+        "pcon_code", "gender", "social_grade", normalize_label("age_band").alias("age_band"), "proportion")
+    # The census frame is seats x 16 cells, fixed by the geography; broadcast it only
+    # when its measured size allows, else let Spark shuffle both sides.
+    side = F.broadcast(cells) if cells.count() <= MAX_BROADCAST_CELLS else cells
+    joined = preds.join(side, ["gender", "social_grade", "age_band"])
+    contrib = F.col("prediction") * F.col("proportion")
+    return joined.groupBy("pcon_code", "workbook", "date").agg(
+        F.coalesce(F.sum(contrib), F.lit(0.0)).alias("estimate"),
+        F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.col("proportion"))), F.lit(0.0)).alias("covered"))

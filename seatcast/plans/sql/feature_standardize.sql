@@ -19,7 +19,7 @@ locs AS (
     LEFT JOIN ranked m ON m.id = ids.id AND m.field = 'msoa' AND m.rn = 1
 ),
 seat_rows AS (
-    SELECT d.*, l.pcon_code_imputed AS pcon_code, CASE WHEN wave > 4 AND wave <= 5 THEN 2015 WHEN wave > 11 AND wave <= 12 THEN 2017 WHEN wave > 16 AND wave <= 17 THEN 2019 WHEN wave > 24 THEN 2024 END AS period
+    SELECT d.* EXCLUDE (pcon_code), l.pcon_code_imputed AS pcon_code, CASE WHEN wave > 4 AND wave <= 5 THEN 2015 WHEN wave > 11 AND wave <= 12 THEN 2017 WHEN wave > 16 AND wave <= 17 THEN 2019 WHEN wave > 24 THEN 2024 END AS period
     FROM dist d JOIN locs l ON l.id = d.id
 ),
 sp AS (SELECT * FROM seat_rows WHERE pcon_code IS NOT NULL AND period IS NOT NULL),

@@ -107,3 +107,31 @@ def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool
         df = df.withColumn(POSITION, F.struct(F.col("_metadata.file_path").alias("file"),
                                               F.col("_metadata.row_index").alias("row")))
     return df
+
+
+def read_csv_folder(spark: SparkSession, path: str, schema: StructType | None = None,
+                    file_column: str | None = "source_file") -> DataFrame:
+    """Every CSV file under ``path`` (a file or a folder, extensions optional) as one
+    table: header row, quoted fields may hold commas and line breaks, empty fields are
+    null. Without a ``schema`` the types are inferred, which costs an extra pass; give
+    one for large inputs. ``file_column`` keeps the name of the file each row came from,
+    which is how stacked yearly files keep their origin."""
+    reader = (spark.read.option("header", "true").option("multiLine", "true")
+              .option("quote", '"').option("escape", '"').option("recursiveFileLookup", "true"))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    if file_column:
+        df = df.withColumn(file_column, F.col("_metadata.file_name"))
+    return df
+
+
+def read_by_extension(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Pick the reader from the path's suffix: ``.csv`` or ``.parquet``. Any other
+    suffix raises, so a wrong file is never read as an empty table."""
+    lower = path.rstrip("/").lower()
+    if lower.endswith(".csv"):
+        return read_csv_folder(spark, path, schema, file_column=None)
+    if lower.endswith(".parquet"):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    raise ValueError(f"no reader for {path!r}: expected a .csv or .parquet path")

@@ -106,3 +106,87 @@ def _all_in(dim_names, levels):
     for d in dim_names:
         cond = cond & F.col(d).isin(levels[d])
     return cond
+
+
+def ipf_batch(seeds: np.ndarray, targets: Sequence[np.ndarray], tol: float,
+              max_iter: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ipf`` for a stack of tables at once: ``seeds`` has shape (B, *dims) and each
+    ``targets[d]`` shape (B, len(dim d)). Every table follows exactly the stopping rule
+    of ``ipf``; a table that has stopped is no longer touched. Returns the tables, the
+    sweeps of each and whether each converged."""
+    table = seeds.astype(float).copy()
+    n = table.shape[0]
+    ndim = table.ndim - 1
+    iterations = np.full(n, max_iter, dtype=np.int64)
+    converged = np.zeros(n, dtype=bool)
+    active = np.ones(n, dtype=bool)
+    for sweep in range(1, max_iter + 1):
+        idx = np.nonzero(active)[0]
+        if idx.size == 0:
+            break
+        t = table[idx]
+        before = t.copy()
+        for d, target in enumerate(targets):
+            other = tuple(a + 1 for a in range(ndim) if a != d)
+            current = t.sum(axis=other)
+            tg = target[idx]
+            factor = np.divide(tg, current, out=np.zeros_like(current), where=current > 0)
+            shape = [idx.size] + [1] * ndim
+            shape[d + 1] = -1
+            t = t * factor.reshape(shape)
+        error = np.zeros(idx.size)
+        for d, target in enumerate(targets):
+            other = tuple(a + 1 for a in range(ndim) if a != d)
+            error = np.maximum(error, np.max(np.abs(t.sum(axis=other) - target[idx]), axis=1))
+        table[idx] = t
+        done = error < tol
+        stuck = ~done & np.all((t == before).reshape(idx.size, -1), axis=1)
+        iterations[idx[done]] = sweep
+        converged[idx[done]] = True
+        active[idx[done | stuck]] = False
+    return table, iterations, converged
+
+
+def rake_rows(df: DataFrame, keys: Sequence[str], dims: Mapping[str, Sequence[str]], seed: str,
+              margins: str, tol: float = 1e-6, max_iter: int = 2000) -> DataFrame:
+    """Rake one small table per row, many rows per task.
+
+    Each row carries its own table: ``seed`` is an array of the cells in row-major order
+    over ``dims`` and ``margins`` the targets of every dimension, concatenated in the
+    order of ``dims``. Rows are raked where they lie (no shuffle), a whole Arrow batch at
+    a time with ``ipf_batch``. Returns ``keys``, one column per dimension, ``p``,
+    ``iterations`` and ``converged``, one row per cell.
+    """
+    keys = list(keys)
+    dim_names = list(dims)
+    sizes = [len(dims[d]) for d in dim_names]
+    n_cells = int(np.prod(sizes))
+    key_fields = [df.schema[k] for k in keys]
+    packed = T.StructType(key_fields + [T.StructField("_p", T.ArrayType(T.DoubleType())),
+                                        T.StructField("iterations", T.IntegerType()),
+                                        T.StructField("converged", T.BooleanType())])
+
+    def solve(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seeds = np.stack([np.asarray(s, dtype=float) for s in pdf[seed]]).reshape([len(pdf), *sizes])
+            flat = np.stack([np.asarray(m, dtype=float) for m in pdf[margins]])
+            bounds = np.cumsum([0, *sizes])
+            targets = [flat[:, bounds[i]:bounds[i + 1]] for i in range(len(sizes))]
+            table, iterations, converged = ipf_batch(seeds, targets, tol, max_iter)
+            out = pdf[keys].copy()
+            out["_p"] = list(table.reshape(len(pdf), n_cells))
+            out["iterations"] = iterations.astype("int32")
+            out["converged"] = converged
+            yield out
+
+    raked = df.select(*keys, seed, margins).mapInPandas(solve, packed)
+    cells = raked.select(*keys, "iterations", "converged", F.posexplode("_p").alias("_cell", "p"))
+    labelled = []
+    stride = n_cells
+    for d, size in zip(dim_names, sizes):
+        stride //= size
+        position = (F.floor(F.col("_cell") / F.lit(stride)) % F.lit(size)).cast("int")
+        labelled.append(F.element_at(F.array(*[F.lit(v) for v in dims[d]]), position + 1).alias(d))
+    return cells.select(*keys, *labelled, "p", "iterations", "converged")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seatcast.functions.scalar import DECIMAL_PATTERN, decimal_or_null, normalize_label, safe_ratio
 from seatcast.operators.linear import cell_statistics, dummy_design, fit_cells
 from seatcast.operators.rank import position_ramp
-from seatcast.operators.raking import rake
+from seatcast.operators.raking import rake_rows
 from seatcast.operators.sampling import weighted_draws
 from seatcast.plans.output import read_back, write_table
 from seatcast.sources.tables import read_table
@@ -116,17 +116,18 @@ def qualifying_margins(rows: DataFrame) -> DataFrame:
 
 
 def rake_dates(rows: DataFrame, tol: float = 1e-6, max_iter: int = 2000) -> DataFrame:
-    """Rake a uniform 2x2x4 table to every qualifying date's margins."""
+    """Rake a uniform 2x2x4 table to every qualifying date's margins.
+
+    A date's margins already sit on one row, so each row is raked where it lies; the
+    tables never meet a shuffle."""
     m = qualifying_margins(rows)
-    grid = [(g, c, a) for g in RAKE_DIMS["gender"] for c in RAKE_DIMS["social_grade"] for a in RAKE_DIMS["age_band"]]
-    seed = 1.0 / len(grid)
-    cells = m.select("workbook", "date", F.inline(F.array(*[
-        F.struct(F.lit(g).alias("gender"), F.lit(c).alias("social_grade"), F.lit(a).alias("age_band"),
-                 F.lit(seed).alias("seed")) for g, c, a in grid])))
-    targets = m.select("workbook", "date", F.inline(F.array(*[
-        F.struct(F.lit(dim).alias("dimension"), F.lit(g).alias("level"), F.col(GROUP_COLUMNS[g]).alias("target"))
-        for dim, levels in RAKE_DIMS.items() for g in levels])))
-    return rake(cells, ["workbook", "date"], RAKE_DIMS, "seed", targets=targets, tol=tol, max_iter=max_iter)
+    n_cells = 1
+    for levels in RAKE_DIMS.values():
+        n_cells *= len(levels)
+    seed = F.array_repeat(F.lit(1.0 / n_cells), n_cells)
+    margins = F.array(*[F.col(GROUP_COLUMNS[g]).cast("double") for levels in RAKE_DIMS.values() for g in levels])
+    tables = m.select("workbook", "date", seed.alias("seed"), margins.alias("margins"))
+    return rake_rows(tables, ["workbook", "date"], RAKE_DIMS, "seed", "margins", tol=tol, max_iter=max_iter)
 
 
 def averaged_raking(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from seatcast.operators.aggregate import describe, equal_width_histogram, exact_
 from seatcast.operators.fanout import fanout_left_join
 from seatcast.operators.rank import (equal_width_rank_bins, global_rank, rank_within, seeded_holdout,
                                      stratified_folds, winsorize_lower)
-from seatcast.operators.raking import ipf, rake
+from seatcast.operators.raking import ipf, ipf_batch, rake, rake_rows
 from seatcast.operators.sampling import weighted_draws
 
 
@@ -173,3 +173,30 @@ def test_fanout_left_join_matches_pandas(spark, max_broadcast_rows):
         return sorted(tuple("<null>" if pd.isna(v) else str(int(v)) if isinstance(v, float) else str(v)
                             for v in row) for row in d[["k", "x", "rid"]].itertuples(index=False))
     assert canon(got) == canon(want)
+
+
+def test_ipf_batch_equals_one_table_at_a_time():
+    rng = np.random.default_rng(9)
+    seeds = rng.random((6, 2, 2, 4)) + 0.01
+    seeds[2] = 0.0  # an all-zero table never moves
+    targets = [rng.dirichlet(np.ones(2), 6), rng.dirichlet(np.ones(2), 6), rng.dirichlet(np.ones(4), 6)]
+    targets[0][4] = [0.9, 0.3]  # margins that disagree in total: never converges
+    table, iterations, converged = ipf_batch(seeds, targets, 1e-6, 300)
+    for i in range(6):
+        one, its, ok = ipf(seeds[i], [t[i] for t in targets], 1e-6, 300)
+        assert np.allclose(table[i], one, rtol=1e-12, atol=1e-15)
+        assert iterations[i] == its and converged[i] == ok
+
+
+def test_rake_rows_labels_cells_in_row_major_order(spark):
+    dims = {"a": ["x", "y"], "b": ["p", "q", "r"]}
+    rows = [("g1", [1.0] * 6, [0.3, 0.7, 0.2, 0.3, 0.5]), ("g2", [1.0, 2.0, 3.0, 4.0, 5.0, 6.0], [0.5, 0.5, 0.1, 0.1, 0.8])]
+    df = spark.createDataFrame(rows, "g string, seed array<double>, m array<double>")
+    got = rake_rows(df, ["g"], dims, "seed", "m", tol=1e-10).toPandas()
+    assert len(got) == 12 and got["converged"].all()
+    for g, seed, m in rows:
+        want, _, _ = ipf(np.array(seed).reshape(2, 3), [np.array(m[:2]), np.array(m[2:])], 1e-10, 2000)
+        part = got[got.g == g]
+        for i, a in enumerate(dims["a"]):
+            for j, b in enumerate(dims["b"]):
+                assert np.isclose(part[(part.a == a) & (part.b == b)]["p"].iloc[0], want[i, j])

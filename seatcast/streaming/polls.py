@@ -27,11 +27,13 @@ def poll_cells_stream(spark: SparkSession, source: str, work: str, max_files_per
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = [r[0] for r in batch.select("workbook").distinct().collect()]
-        if touched:
+        if not batch.isEmpty():
             batch.write.mode("append").partitionBy("workbook").parquet(cells_path)
             bad_value_cells(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-            stored = spark.read.schema(POLL_CELLS).parquet(cells_path).filter(F.col("workbook").isin(touched))
+            # A semi-join on the partition column: the touched workbooks stay on the
+            # executors and only their partitions of the store are read back.
+            touched = batch.select("workbook").distinct()
+            stored = spark.read.schema(POLL_CELLS).parquet(cells_path).join(touched, "workbook", "left_semi")
             (crosstab_rows(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                                   .partitionBy("workbook").parquet(table))
         batch.unpersist()

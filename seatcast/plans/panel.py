@@ -65,7 +65,9 @@ def respondent_locations(rows: DataFrame) -> DataFrame:
 def located_rows(panel: DataFrame) -> DataFrame:
     """Distinct panel rows with the respondent's imputed codes and the wave's period."""
     rows = distinct_by_respondent(panel)
-    locs = respondent_locations(rows)
+    # Repeats cannot change a code's earliest wave, so the locations come from the four
+    # columns they need, not from the deduplicated full rows.
+    locs = respondent_locations(panel.select("id", "wave", "pcon_code", "msoa11"))
     return rows.join(locs, "id").withColumn("period", wave_period("wave"))
 
 

@@ -14,14 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.session import ensure_checkpoint_dir
+
 MAX_BROADCAST_ROWS = 2_000_000
 
 
 def fanout_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], right_id: str,
                      max_broadcast_rows: int = MAX_BROADCAST_ROWS, salt: int = 64) -> DataFrame:
-    """Every left row once per matching right row; once with nulls when none match."""
+    """Every left row once per matching right row; once with nulls when none match.
+
+    The left side is read three times (its size, the matches, the misses), so it is
+    checkpointed once to the shared folder and never recomputed.
+    """
     key = list(key)
     right_cols = [c for c in right.columns if c not in key]
+    ensure_checkpoint_dir(left.sparkSession)
+    left = left.checkpoint(eager=True)
     n_left = left.count()
     if n_left <= max_broadcast_rows:
         matched = right.join(F.broadcast(left), key)

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from seatcast.plans import demographic, panel, polls, targets
+from seatcast.plans.wide import panel_wide_to_long as wide_long
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +141,56 @@ def test_cell_weighted_sample_laws(spark, small_dir):
         for key, qi in q.items():
             se = math.sqrt(qi * (1 - qi) / n)
             assert abs(freq.get(key, 0.0) - qi) <= 5 * se + 1e-12
+
+
+def test_panel_wide_to_long_matches_brute_force(spark, odd):
+    import re
+    wide = _table(odd, "panel_wide")
+    pattern = re.compile(r"^(.*)W([1-9]|1[0-9]|2[0-5])$")
+    stems: dict[str, dict[int, str]] = {}
+    for col in wide.columns:
+        m = pattern.match(col)
+        if m:
+            stems.setdefault(m.group(1), {})[int(m.group(2))] = col
+    kept = {s: w for s, w in stems.items() if 16 <= len(w) <= 25}
+    assert sorted(kept) == sorted(["likeCon", "likeLab", "age", "partyId", "euRefVote", "wt_new"])
+    rows = []
+    for rec in wide.to_dict("records"):
+        for wave in range(1, 26):
+            vals = {s: rec.get(w[wave]) if wave in w else None for s, w in kept.items()}
+            vals = {s: (None if v is None or (isinstance(v, float) and math.isnan(v)) else v) for s, v in vals.items()}
+            if any(v is not None for v in vals.values()):
+                rows.append({"id": rec["id"], "wave": wave, **vals})
+    want = pd.DataFrame(rows)
+    got = wide_long(spark, odd).toPandas()
+    assert len(got) == len(want)
+    merged = got.merge(want, on=["id", "wave"], suffixes=("", "_want"))
+    assert len(merged) == len(want)
+    for s in kept:
+        a = merged[s].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v).removesuffix(".0"))
+        b = merged[f"{s}_want"].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v).removesuffix(".0"))
+        assert (a.fillna("<null>") == b.fillna("<null>")).all(), s
+
+
+def test_census_ols_area_estimate_scores_shares(spark, odd):
+    coef = demographic.ols_demographic_fit(spark, odd).toPandas().set_index("term")["coef"]
+    census = _table(odd, "census_cells")
+    total = census.groupby("pcon_code")["Observation"].sum()
+    share = {}
+    sex = census.groupby(["pcon_code", "sex"])["Observation"].sum().unstack(fill_value=0)
+    for term in ["Male", "Female"]:
+        share[term] = sex.get(term, pd.Series(0, index=sex.index))
+    q = census.assign(q=census["qualification_code"])
+    share["ABC1"] = q[q.q == 5].groupby("pcon_code")["Observation"].sum()
+    share["C2DE"] = q[q.q.isin([-8, 0, 1, 2, 4, 6])].groupby("pcon_code")["Observation"].sum()
+    a = census["age_code"]
+    share["18_24"] = census[a == 2].groupby("pcon_code")["Observation"].sum()
+    share["25_49"] = census[a.isin([3, 4])].groupby("pcon_code")["Observation"].sum()
+    share["50_64"] = census[a == 5].groupby("pcon_code")["Observation"].sum()
+    share["65+"] = census[a == 6].groupby("pcon_code")["Observation"].sum()
+    seats = total[total > 0].index
+    est = sum(coef[t] * share[t].reindex(seats, fill_value=0) / total[seats] for t in share)
+    got = demographic.census_ols_area_estimate(spark, odd).toPandas().set_index("pcon_code")
+    assert set(got.index) == set(seats)
+    assert np.allclose(got.loc[seats, "estimate"].to_numpy(float), est.to_numpy(float), atol=1e-9)
+    assert (got.loc[seats, "population"].to_numpy() == total[seats].to_numpy()).all()

@@ -254,28 +254,54 @@ def poll_sheet_inventory(spark: SparkSession, root: str) -> DataFrame:
                       "n_missing_dates")
 
 
-def pair_fits_by_date(rows: DataFrame, rcond: float = 1e-10) -> DataFrame:
-    """The pair-intention model fitted separately for every (workbook, date).
+PAIR_TERMS = ["const"] + [f"demographic_{k}_{lv}" for k in (1, 2) for lv in sorted(PAIR_GROUPS)[1:]]
+
 
-    A date has at most 56 pair rows, so each fit is a small grouped pandas task
-    (minimum-norm least squares); dates are fitted in parallel across the cluster.
+def pair_fits_by_date(rows: DataFrame, rcond: float = 1e-10) -> DataFrame:
+    """The pair-intention model fitted separately for every (workbook, date): one row per
+    date with ``coef``, the minimum-norm least-squares coefficients in ``PAIR_TERMS``
+    order.
+
+    A date has at most 56 pair rows, gathered into one array row. Rows are fitted where
+    they lie, a whole Arrow batch of dates per NumPy call: the designs are zero-padded
+    to 56 rows (zero rows change neither the solution nor the singular values) and
+    solved with one stacked pseudo-inverse.
     """
     import numpy as np
     import pandas as pd
     levels = sorted(PAIR_GROUPS)
-    terms = ["const"] + [f"demographic_1_{lv}" for lv in levels[1:]] + [f"demographic_2_{lv}" for lv in levels[1:]]
+    max_rows = len(PAIR_GROUPS) * (len(PAIR_GROUPS) - 1)
     fit_rows = pair_rows(rows).filter(F.col("joint_vote_intention").isNotNull())
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        d1 = pdf["demographic_1"].to_numpy()
-        d2 = pdf["demographic_2"].to_numpy()
-        x = np.column_stack([np.ones(len(pdf))] + [(d1 == lv).astype(float) for lv in levels[1:]]
-                            + [(d2 == lv).astype(float) for lv in levels[1:]])
-        coef = np.linalg.lstsq(x, pdf["joint_vote_intention"].to_numpy(dtype=float), rcond=rcond)[0]
-        return pd.DataFrame({"workbook": pdf["workbook"].iloc[0], "date": pdf["date"].iloc[0],
-                             "term": terms, "coef": coef})
-
-    return fit_rows.groupBy("workbook", "date").applyInPandas(fit, "workbook string, date date, term string, coef double")
+    gathered = fit_rows.groupBy("workbook", "date").agg(
+        F.collect_list(F.struct("demographic_1", "demographic_2", "joint_vote_intention")).alias("_pairs"))
+    gathered = gathered.select(
+        "workbook", "date",
+        F.transform("_pairs", lambda x: x["demographic_1"]).alias("d1"),
+        F.transform("_pairs", lambda x: x["demographic_2"]).alias("d2"),
+        F.transform("_pairs", lambda x: x["joint_vote_intention"]).alias("y"))
+    index = {lv: i for i, lv in enumerate(levels[1:])}
+    n_terms = len(PAIR_TERMS)
+
+    def fit(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            x = np.zeros((n, max_rows, n_terms))
+            y = np.zeros((n, max_rows, 1))
+            for b, (d1, d2, yy) in enumerate(zip(pdf["d1"], pdf["d2"], pdf["y"])):
+                m = len(yy)
+                x[b, :m, 0] = 1.0
+                for r in range(m):
+                    if d1[r] in index:
+                        x[b, r, 1 + index[d1[r]]] = 1.0
+                    if d2[r] in index:
+                        x[b, r, 1 + len(index) + index[d2[r]]] = 1.0
+                y[b, :m, 0] = np.asarray(yy, dtype=float)
+            coef = (np.linalg.pinv(x, rcond=rcond) @ y)[:, :, 0]
+            yield pd.DataFrame({"workbook": pdf["workbook"], "date": pdf["date"], "coef": list(coef)})
+
+    return gathered.mapInPandas(fit, "workbook string, date date, coef array<double>")
 
 
 def date_cell_predictions(fits: DataFrame) -> DataFrame:
@@ -283,23 +309,24 @@ def date_cell_predictions(fits: DataFrame) -> DataFrame:
     model over the six ordered pairs of the cell's three groups, which is
     const + (sum of the groups' first-member and second-member effects) / 3."""
     levels = sorted(PAIR_GROUPS)
-    wide = fits.groupBy("workbook", "date").agg(
-        *[F.max(F.when(F.col("term") == t, F.col("coef"))).alias(t) for t in
-          ["const"] + [f"demographic_{k}_{lv}" for k in (1, 2) for lv in levels[1:]]])
+    position = {t: i + 1 for i, t in enumerate(PAIR_TERMS)}
+
+    def term(t: str):
+        return F.coalesce(F.element_at("coef", position[t]), F.lit(0.0))
 
     def effect(group: str):
         if group == levels[0]:
             return F.lit(0.0)
-        return F.coalesce(F.col(f"demographic_1_{group}"), F.lit(0.0)) + F.coalesce(F.col(f"demographic_2_{group}"), F.lit(0.0))
+        return term(f"demographic_1_{group}") + term(f"demographic_2_{group}")
 
     cells = []
     for g in RAKE_DIMS["gender"]:
         for c in RAKE_DIMS["social_grade"]:
             for a in RAKE_DIMS["age_band"]:
-                pred = F.coalesce(F.col("const"), F.lit(0.0)) + (effect(g) + effect(c) + effect(a)) / F.lit(3.0)
+                pred = term("const") + (effect(g) + effect(c) + effect(a)) / F.lit(3.0)
                 cells.append(F.struct(F.lit(g).alias("gender"), F.lit(c).alias("social_grade"),
                                       F.lit(a).alias("age_band"), pred.alias("prediction")))
-    return wide.select("workbook", "date", F.inline(F.array(*cells)))
+    return fits.select("workbook", "date", F.inline(F.array(*cells)))
 
 
 MAX_BROADCAST_CELLS = 2_000_000

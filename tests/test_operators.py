@@ -200,3 +200,33 @@ def test_rake_rows_labels_cells_in_row_major_order(spark):
         for i, a in enumerate(dims["a"]):
             for j, b in enumerate(dims["b"]):
                 assert np.isclose(part[(part.a == a) & (part.b == b)]["p"].iloc[0], want[i, j])
+
+
+def test_pair_fits_equal_per_date_least_squares(spark):
+    import datetime
+
+    from seatcast.plans.polls import PAIR_GROUPS, PAIR_TERMS, pair_fits_by_date
+    rng = np.random.default_rng(10)
+    rows = []
+    for day, drop in [(1, None), (2, "50_64"), (3, "Male")]:
+        for g in PAIR_GROUPS:
+            if g == drop:
+                continue
+            con = None if (day == 2 and g == "ABC1") else float(rng.uniform(20, 50))
+            rows.append(("wb", datetime.date(2024, 1, day), g, float(rng.uniform(0.05, 0.6)), con))
+    df = spark.createDataFrame(rows, "workbook string, date date, grp string, proportion_weighted double, con double")
+    got = {r["date"].day: np.array(r["coef"]) for r in pair_fits_by_date(df).collect()}
+    levels = sorted(PAIR_GROUPS)
+    for day in (1, 2, 3):
+        part = [r for r in rows if r[1].day == day]
+        xs, ys = [], []
+        for a in part:
+            for b in part:
+                if a[2] == b[2] or a[4] is None or b[4] is None:
+                    continue
+                y = (a[3] * a[4] + b[3] * b[4]) / (a[3] + b[3])
+                xs.append([1.0] + [float(a[2] == lv) for lv in levels[1:]] + [float(b[2] == lv) for lv in levels[1:]])
+                ys.append(y)
+        want = np.linalg.lstsq(np.array(xs), np.array(ys), rcond=1e-10)[0]
+        assert len(want) == len(PAIR_TERMS)
+        assert np.allclose(got[day], want, atol=1e-9)

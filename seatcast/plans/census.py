@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import safe_ratio
-from seatcast.operators.raking import rake
+from seatcast.operators.raking import rake_rows
 from seatcast.sources.tables import read_table
 
 DIMENSIONS = ["qualification", "sex", "deprivation", "age"]
@@ -135,5 +135,18 @@ def rake_seat_cells(spark: SparkSession, root: str, tol: float = 1e-9, max_iter:
     starting from the seat's own cell proportions."""
     margins = respondent_margins(read_table(spark, root, "poll_respondents"))
     seeds = poststrat_cells(load_census(spark, root))
-    raked = rake(seeds, ["pcon_code"], RAKE_LEVELS, "proportion", fixed_targets=margins, tol=tol, max_iter=max_iter)
-    return raked.select("pcon_code", "gender", "social_grade", "age_band", "p", "converged")
+    dims = list(RAKE_LEVELS)
+    grid = [(g, c, a) for g in RAKE_LEVELS["gender"] for c in RAKE_LEVELS["social_grade"]
+            for a in RAKE_LEVELS["age_band"]]
+    # One row per seat holding its 16 seeds in row-major order; a missing cell seeds 0.
+    key = F.concat_ws("|", *[F.col(d) for d in dims])
+    per_seat = seeds.groupBy("pcon_code").agg(F.map_from_entries(F.collect_list(
+        F.struct(key, F.coalesce(F.col("proportion").cast("double"), F.lit(0.0))))).alias("_m"))
+    seed = F.array(*[F.coalesce(F.col("_m")[F.lit("|".join(cell))], F.lit(0.0)) for cell in grid])
+    targets = F.array(*[F.lit(float(margins.get(d, {}).get(lv, 0.0))) for d in dims for lv in RAKE_LEVELS[d]])
+    tables = per_seat.select("pcon_code", seed.alias("seed"), targets.alias("margins"))
+    raked = rake_rows(tables, ["pcon_code"], RAKE_LEVELS, "seed", "margins", tol=tol, max_iter=max_iter)
+    # Only the cells the seat's census table has are reported.
+    present = seeds.select("pcon_code", *dims).distinct()
+    return raked.join(present, ["pcon_code", *dims], "left_semi").select(
+        "pcon_code", "gender", "social_grade", "age_band", "p", "converged")

@@ -194,3 +194,19 @@ def test_census_ols_area_estimate_scores_shares(spark, odd):
     assert set(got.index) == set(seats)
     assert np.allclose(got.loc[seats, "estimate"].to_numpy(float), est.to_numpy(float), atol=1e-9)
     assert (got.loc[seats, "population"].to_numpy() == total[seats].to_numpy()).all()
+
+
+def test_rake_seat_cells_meet_national_margins(spark, odd):
+    from seatcast.plans import census
+    from seatcast.sources.tables import read_table
+    margins = census.respondent_margins(read_table(spark, odd, "poll_respondents"))
+    got = census.rake_seat_cells(spark, odd).toPandas()
+    frame = census.poststrat_frame(spark, odd).toPandas()
+    assert len(got) == len(frame[["pcon_code", "gender", "social_grade", "age_band"]].drop_duplicates())
+    done = got[got["converged"]]
+    assert len(done) > 0
+    for _, seat in done.groupby("pcon_code"):
+        for dim in ["gender", "social_grade", "age_band"]:
+            sums = seat.groupby(dim)["p"].sum()
+            for level, total in sums.items():
+                assert abs(total - margins[dim][level]) < 1e-6

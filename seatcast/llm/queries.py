@@ -3,11 +3,36 @@ works on every row and whole text, and returns one digest row per document, piec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import embedding_dedup, exact_dedup, mixing, near_dedup, packing, token_store
+from seatcast.llm import (embedding_dedup, exact_dedup, language, mixing, near_dedup, packing, quality,
+                          secret_scan, token_store, toxicity)
+from seatcast.llm.samples import labelled_sample
 from seatcast.llm.tables import new_path, read
+from seatcast.llm.words import fold
+
+#: Toxicity from which a document is rejected.
+TOXIC = 0.7
+#: Labelled documents that a classifier learns from, for each label, and their longest text in characters.
+SAMPLE, LANGUAGE_SAMPLE, LONGEST = 4000, 1000, 20_000
+
+
+def _sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int = SAMPLE) -> tuple[list[bytes], list]:
+    own = labels.select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    table = labelled_sample(docs.select(F.col("doc_id").alias("id"), "text"), own, per_label, LONGEST)
+    return [t.encode() for t in table["text"].to_pylist()], table["label"].to_pylist()
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    texts, good = _sample(docs, labels, "quality")
+    return quality.fit_quality(texts, [x == 1 for x in good])
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    share = labels.agg(F.avg("toxic")).first()[0]
+    texts, toxic = _sample(docs, labels, "toxic")
+    return toxicity.fit_toxicity(texts, [x == 1 for x in toxic], share)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +66,43 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, white space aside."""
     return exact_dedup.exact_duplicates(read(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score; a third of the labels is held out."""
+    docs, held = read(spark, folder, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = quality_model(docs, read(spark, folder, "labels").where(~held))
+    return docs.select("doc_id", held.alias("held_out"), model.column(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score; a third of the labels is held out."""
+    docs, held = read(spark, folder, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = toxicity_model(docs, read(spark, folder, "labels").where(~held))
+    return docs.select("doc_id", held.alias("held_out"), model.column(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out."""
+    docs, held = read(spark, folder, "documents"), fold(F.col("doc_id"), 4) == 2
+    texts, names = _sample(docs, docs.where(~held), "lang", LANGUAGE_SAMPLE)
+    found = language.fit_language(texts, names).column(F.col("text"))
+    return docs.select("doc_id", held.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as counts and as ``kind:start:end`` spans."""
+    found = read(spark, folder, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("found", lambda x: x["kind"] != "guess")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans(F.col("found")).alias("spans"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, stream progress and output tables below it, so the folder
-    must be visible to every executor (HDFS, S3, a shared mount).
+    must be visible to every executor (HDFS, S3, a shared mount). A local session, whose
+    tasks all run in this process, gets a temporary folder if the setting is missing.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        base = tempfile.mkdtemp(prefix="seatcast-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return base.rstrip("/")

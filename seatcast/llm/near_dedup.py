@@ -22,6 +22,8 @@ SLOTS, BAND_ROWS = 127, 6
 BANDS = SLOTS // BAND_ROWS
 #: Members of a bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 512
+#: Slots of the filter that picks the documents whose full sets are needed.
+FILTER = 1 << 22
 
 _STEP = 0x9E3779B97F4A7C15
 _LINK = np.uint64(0xD6E8FEB86659FD93)
@@ -80,17 +82,25 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in slices(batches):
         sets = [shingle_set(t) for t in texts]
         sizes = np.array([len(s) for s in sets])
-        elements = np.concatenate(sets)
-        keys = band_keys(super_minhash(elements, np.repeat(np.arange(len(sets)), sizes), len(sets)))
-        yield pa.record_batch({
-            "row": batch.column(0), "id": batch.column(1), "n_shingles": pa.array(sizes, pa.int64()),
-            "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            "bands": _lists(np.ascontiguousarray(keys).reshape(-1), np.arange(len(sets) + 1) * BANDS),
-            "shingles": _lists(elements, np.concatenate([[0], np.cumsum(sizes)]))})
+        keys = band_keys(super_minhash(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets)))
+        yield pa.record_batch({"row": batch.column(0), "id": batch.column(1), "n_shingles": pa.array(sizes, pa.int64()),
+                               "digest": _digests(sets),
+                               "bands": _lists(np.ascontiguousarray(keys).reshape(-1), np.arange(len(sets) + 1) * BANDS)})
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in slices(batches):
+        sets = [shingle_set(t) for t in texts]
+        yield pa.record_batch({"id": batch.column(1), "digest": _digests(sets), "shingles": _lists(
+            np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
 
 
 def _links_within(sets: list[np.ndarray], nodes: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
@@ -140,21 +150,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     slim = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    described = stored(slim.mapInArrow(_describe, "row long, id long, n_shingles long, digest binary, "
-                                                  "bands array<long>, shingles array<long>"), "shingles")
-    filled = described.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
+    described = stored(slim.mapInArrow(_describe, "row long, id long, n_shingles long, digest binary, bands array<long>"),
+                       "signatures")
+    nodes = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "nodes")
     firsts = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    members = firsts.select("row", F.explode("bands").alias("bucket"))
+    slot = F.pmod(F.xxhash64("id", "digest"), F.lit(FILTER)).cast("int").alias("slot")
+    members = firsts.select("row", slot, "n_shingles", F.explode("bands").alias("bucket"))
     buckets = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("row").alias("first"),
                                              F.sum(F.shiftrightunsigned(F.xxhash64("row"), 24)).alias("who"))
                .where("size > 1")
                # Copies share many bands: buckets with the same members count once.
                .groupBy("size", "first", "who").agg(F.min("bucket").alias("bucket")))
-    members = stored(members.join(buckets, "bucket").select("bucket", "size", "first", "row"), "members")
-
-    sets = described.select("row", "shingles")
-    pairs = members.where("row <> first").select("row", "first").distinct()
+    members = stored(members.join(buckets, "bucket").select("bucket", "size", "first", "row", "slot", "n_shingles"), "members")
+
+    # The full sets are made again for members only. The filter has a fixed number of slots,
+    # so it can go to every task; what passes it by chance is dropped by the join.
+    wanted = F.broadcast(members.select("slot").distinct())
+    sets = (slim.mapInArrow(_sets, "id long, digest binary, shingles array<long>")
+            .join(wanted, slot == F.col("slot"), "left_semi").withColumnRenamed("id", "own")
+            .join(firsts.select("row", "id", "digest"), "digest").where("own <=> id").select("row", "shingles"))
+    sets = stored(sets, "shingles")
+    sizes = members.where("row = first").select("first", F.col("n_shingles").alias("first_size")).distinct()
+    pairs = (members.where("row <> first").select("row", "first", "n_shingles").distinct().join(sizes, "first")
+             .where(100 * F.least("n_shingles", "first_size") >= percent * F.greatest("n_shingles", "first_size"))
+             .select("row", "first"))
     shared = F.size(F.array_intersect("shingles", "first_shingles"))
     either = F.size("shingles") + F.size("first_shingles") - shared
     links = stored(pairs.join(sets, "row").join(sets.toDF("first", "first_shingles"), "first")

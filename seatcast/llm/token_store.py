@@ -102,7 +102,7 @@ class Shard:
         keys = keys.astype(np.int64).view(np.uint64)
         slots = self.function.slots(keys)
         known = (slots >= 0) & (self.prints[slots] == fingerprints(keys))
-        return np.where(known, self.rank[slots], -1)
+        return np.where(known, self.rank[slots].astype(np.int64), -1)
 
     def ids(self, number: int) -> np.ndarray:
         return np.frombuffer(self.payload, "<u2", self.sizes[number], 2 * self.starts[number])

@@ -17,7 +17,7 @@ __all__ = [
 
 # A plain decimal number: optional sign, digits with an optional fraction. No exponent,
 # no "1d"-style suffix, no infinity; text such as '', '-', '<1', '34*' or 'n/a' is not one.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Interview times are stored as text in this layout, with no zone.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -49,7 +49,7 @@ def age_number(c: str | Column) -> Column:
     c = col_of(c)
     return (F.when(c == F.lit("85+"), F.lit(86.0))
             .when(c == F.lit("Under 18"), F.lit(17.0))
-            .when(c.rlike("^[0-9]+$"), c.cast("double"))
+            .when(c.rlike(r"^[0-9]+\z"), c.cast("double"))
             .otherwise(F.lit(None).cast("double")))
 
 
@@ -152,7 +152,7 @@ def first_w_stem(name: str | Column) -> Column:
 def scale_0_10(c: str | Column) -> Column:
     """Answer text '0'..'10' as a number; any other text is null."""
     c = col_of(c)
-    return F.when(c.rlike("^([0-9]|10)$"), c.cast("double")).otherwise(F.lit(None).cast("double"))
+    return F.when(c.rlike(r"^([0-9]|10)\z"), c.cast("double")).otherwise(F.lit(None).cast("double"))
 
 
 def left_right_number(c: str | Column) -> Column:
@@ -160,7 +160,7 @@ def left_right_number(c: str | Column) -> Column:
     c = col_of(c)
     return (F.when(c == F.lit("Left"), F.lit(0.0))
             .when(c == F.lit("Right"), F.lit(10.0))
-            .when(c.rlike("^[0-9]+$"), c.cast("double"))
+            .when(c.rlike(r"^[0-9]+\z"), c.cast("double"))
             .otherwise(F.lit(None).cast("double")))
 
 

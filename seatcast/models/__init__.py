@@ -1,2 +1 @@
-"""Model training on Spark: boosted trees through MLlib pipelines and a data-parallel
-neural network trained with Arrow-batched partition tasks."""
+"""Regression models: boosted trees that accept missing features and row weights."""

@@ -15,7 +15,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "seatcast",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "seatcast",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on.
 
@@ -24,7 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -110,13 +110,13 @@ def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType | None = None,
-                    file_column: str | None = "source_file") -> DataFrame:
+                    file_column: str | None = "source_file", multi_line: bool = False) -> DataFrame:
     """Every CSV file under ``path`` (a file or a folder, extensions optional) as one
-    table: header row, quoted fields may hold commas and line breaks, empty fields are
-    null. Without a ``schema`` the types are inferred, which costs an extra pass; give
+    table: header row, quoted fields may hold commas, empty fields are null. ``multi_line``
+    lets quoted fields hold line breaks, but then no file can be split. Without a ``schema`` the types are inferred, which costs an extra pass; give
     one for large inputs. ``file_column`` keeps the name of the file each row came from,
     which is how stacked yearly files keep their origin."""
-    reader = (spark.read.option("header", "true").option("multiLine", "true")
+    reader = (spark.read.option("header", "true").option("multiLine", multi_line)
               .option("quote", '"').option("escape", '"').option("recursiveFileLookup", "true"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)

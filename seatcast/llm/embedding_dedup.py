@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.components import connected_components
@@ -16,6 +17,8 @@ from seatcast.llm.tables import stored
 #: Sign bits in a sort key.
 BITS = 48
 ROWS = 4096
+#: Vectors in a block that is compared with another one, and rings that the linking angle is divided into.
+BLOCK, RINGS = 2048, 16
 
 
 def _unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +81,64 @@ def _close(frame: pd.DataFrame, first: int, window: int, least: float) -> pd.Dat
     return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2)), columns=["src", "dst"], dtype="int64").drop_duplicates()
 
 
+def _product(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * F.coalesce(y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
+
+
+def _count_close(least: float):
+    """Copies among the right rows that each left row of a pair of blocks is close to."""
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        left, right = frame[frame["left"]], frame[~frame["left"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"node": [], "found": []}, dtype="int64")
+        close = np.stack(left["unit"]) @ np.stack(right["unit"]).T >= least
+        return pd.DataFrame({"node": left["node"].to_numpy(), "found": close @ right["copies"].to_numpy()})
+    return run
+
+
+def links_in_groups(members: DataFrame, least: float) -> DataFrame:
+    """``(node, others)``: the exact number of vectors close to each node of ``members(component, node, copies,
+    vector)`` within its component.
+
+    Nodes are sorted into rings by their angle to the component's mean. Two nodes whose angles add up to less than the
+    linking angle are close, and two whose angles differ by more are not, so most links are counted from the
+    sizes of the rings. Only rings that neither rule settles are compared, in pairs of blocks of bounded size.
+    """
+    members = stored(members.withColumn("norm", F.sqrt(_product(F.col("vector"), F.col("vector")))).select(
+        "component", "node", "copies", F.transform("vector", lambda x: x / F.col("norm")).alias("unit")), "members")
+    width = members.agg(F.max(F.size("unit"))).first()[0] or 0
+    centres = members.groupBy("component").agg(F.array(*[F.sum(F.get("unit", F.lit(i))) for i in range(width)]).alias("sum"))
+    cosine = _product(F.col("unit"), F.col("sum")) / F.nullif(F.sqrt(_product(F.col("total"), F.col("total"))), F.lit(0.0))
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(cosine, F.lit(-1.0)))))
+    ringed = stored(members.join(centres.withColumn("total", F.transform("sum", lambda x: F.coalesce(x, F.lit(0.0)))), "component")
+                    .select("component", "node", "copies", "unit",
+                            F.floor(angle * RINGS / math.acos(least)).cast("int").alias("ring")), "rings")
+    rings = ringed.groupBy("component", "ring").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.sum("copies").alias("held"))
+    other = rings.select("component", F.col("ring").alias("other"), F.col("blocks").alias("other_blocks"), "held")
+    pairs = rings.drop("held").join(other, "component").where(F.abs(F.col("ring") - F.col("other")) <= RINGS + 1)
+    settled = F.col("ring") + F.col("other") + 2 < RINGS
+    sure = pairs.where(settled).groupBy("component", "ring").agg(F.sum("held").alias("sure"))
+
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    open_pairs = pairs.where(~settled).drop("held")
+    left = (ringed.join(open_pairs, ["component", "ring"])
+            .select("component", "ring", "other", block.alias("a"), F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("b"),
+                    F.lit(True).alias("left"), "node", "copies", "unit"))
+    turned = open_pairs.select("component", F.col("other").alias("ring"), F.col("ring").alias("other"),
+                               F.col("other_blocks").alias("blocks"), F.col("blocks").alias("other_blocks"))
+    right = (ringed.join(turned, ["component", "ring"])
+             .select("component", F.col("other").alias("ring"), F.col("ring").alias("other"),
+                     F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("a"), block.alias("b"),
+                     F.lit(False).alias("left"), "node", "copies", "unit"))
+    compared = (left.union(right).groupBy("component", "ring", "other", "a", "b")
+                .applyInPandas(_count_close(least), "node long, found long")
+                .groupBy("node").agg(F.sum("found").alias("found")))
+    return (ringed.select("component", "ring", "node", "copies").join(sure, ["component", "ring"], "left")
+            .join(compared, "node", "left")
+            .select("node", (F.coalesce("sure", F.lit(0)) + F.coalesce("found", F.lit(0)) - F.col("copies")).alias("others")))
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            label_column: str = "label", least: float = 0.93, passes: int = 8,
                            window: int = 64, seed: int = 11) -> DataFrame:
@@ -93,7 +154,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     so copies cost nothing however many there are. In each of ``passes`` passes the nodes are sorted by a key of concatenated
     random sign bits, and each is compared with the ``window`` nodes before it in double precision. Close vectors
     agree on long key prefixes, so each pass is likely to bring them near each other. Links of all passes are united.
-    A group of near copies that exceeds the window is still joined, through links between neighbours in the order.
+    A group of near copies that exceeds the window is still joined, through links between neighbours in the order;
+    the windows miss some of its links, so those are counted anew over the whole group (``links_in_groups``).
     """
     slim = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(label_column).cast("long").alias("label"),
                           F.col(vector_column).cast("array<double>").alias("vector"), F.col(id_column).cast("long").alias("id"))
@@ -107,11 +169,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
               .select("row", "label", "vector", F.posexplode("keys").alias("pass", "key")))
     ordered = spread.repartitionByRange("label", "pass", "key", "row").sortWithinPartitions("label", "pass", "key", "row")
     links = stored(ordered.mapInPandas(_neighbours(window, least), "src long, dst long").distinct(), "links")
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "groups")
 
-    both = links.union(links.select("dst", "src"))
+    large = groups.join(groups.groupBy("component").count().where(F.col("count") > window), "component", "left_semi")
+    in_large = (copies.select(F.col("row").alias("node"), "vector").join(large, "node")
+                .join(nodes.select("node", "copies"), "node"))
+    both = links.union(links.select("dst", "src")).join(large.select(F.col("node").alias("src")), "src", "left_anti")
     counts = (both.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
-              .groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("others")))
+              .groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("others"))
+              .union(links_in_groups(in_large, least)))
     member = (copies.select("row", "label", "print").join(nodes, ["label", "print"])
               .join(counts, "node", "left").join(groups, "node", "left")
               .select("row", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),

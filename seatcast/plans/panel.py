@@ -10,7 +10,7 @@ large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import (age_number, blank_to_null, is_bad_time, left_right_number,
@@ -19,7 +19,7 @@ from seatcast.operators.encode import first_appearance_codes
 from seatcast.operators.lookup import last_by
 from seatcast.plans.output import read_back, write_table
 from seatcast.sources.committed import commit_missing_partitions
-from seatcast.sources.tables import PANEL_WAVES, POSITION, read_table
+from seatcast.sources.tables import POSITION, read_table
 from seatcast.session import work_path
 
 # Answer columns summarised per seat and period.
@@ -27,7 +27,6 @@ SHARE_QUESTIONS = ["generalElectionVote", "partyId", "likeCon", "likeLab", "like
                    "turnoutUKGeneral", "p_socgrade", "p_edlevel", "euRefVote", "gender", "country", "gor"]
 PERIODS = [2015, 2017, 2019, 2024]
 PAST_PERIODS = [2015, 2017, 2019]
-PANEL_COLUMNS = [f.name for f in PANEL_WAVES.fields]
 
 
 def load_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +42,16 @@ def distinct_by_respondent(panel: DataFrame) -> DataFrame:
     return panel.repartition("id").dropDuplicates()
 
 
+def latest_interviews(rows: DataFrame) -> DataFrame:
+    """One row per (id, wave): the latest endtime wins, then the latest starttime, then the
+    greatest vote answer, nulls lowest; the other columns of ``rows`` break any last tie."""
+    named = ["id", "wave", "starttime", "endtime", "generalElectionVote"]
+    order = [parse_time("endtime"), parse_time("starttime"), F.col("generalElectionVote"),
+             *[F.col(c) for c in rows.columns if c not in named]]
+    best = Window.partitionBy("id", "wave").orderBy(*[c.desc_nulls_last() for c in order])
+    return rows.withColumn("_place", F.row_number().over(best)).filter("_place = 1").drop("_place")
+
+
 def respondent_locations(rows: DataFrame) -> DataFrame:
     """One row per id: ``pcon_code_imputed`` and ``msoa11_imputed``.
 
@@ -90,7 +99,6 @@ def answer_shares(panel: DataFrame, questions=SHARE_QUESTIONS) -> DataFrame:
     pairs = rows.select("pcon_code", "period", F.inline(F.array(*[
         F.struct(F.lit(q).alias("question"), F.col(q).cast("string").alias("answer")) for q in questions])))
     counts = pairs.groupBy("pcon_code", "period", "question", "answer").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
     total = F.sum("n").over(Window.partitionBy("pcon_code", "period", "question"))
     return (counts.withColumn("share", F.col("n") / total)
                   .filter(F.col("answer").isNotNull())
@@ -136,22 +144,16 @@ def panel_clean_load(spark: SparkSession, root: str) -> DataFrame:
     panel = load_panel(spark, root)
     bad = is_bad_time("starttime") | is_bad_time("endtime")
     write_table(panel.filter(bad), "panel_clean_load", root, "quarantine")
-    good = panel.filter(~bad)
-    rest = [c for c in PANEL_COLUMNS if c not in ("id", "wave", "starttime", "endtime", "generalElectionVote")]
-    best = F.max(F.struct(parse_time("endtime").alias("end_ts"), parse_time("starttime").alias("start_ts"),
-                          F.col("generalElectionVote"), *[F.col(c) for c in rest])).alias("r")
-    picked = good.groupBy("id", "wave").agg(best)
-    clean = picked.select(
-        "id", "wave",
-        F.col("r.start_ts").alias("starttime"), F.col("r.end_ts").alias("endtime"),
-        seconds_between("r.start_ts", "r.end_ts").alias("duration_s"),
-        blank_to_null("r.pcon_code").alias("pcon_code"), blank_to_null("r.msoa11").alias("msoa11"),
-        F.col("r.age").alias("age"), age_number("r.age").alias("age_num"),
-        *[F.col(f"r.{c}").alias(c) for c in ["gender", "country", "gor", "generalElectionVote", "partyId",
-                                             "likeCon", "likeLab", "likeLD", "leftRight", "turnoutUKGeneral",
-                                             "p_socgrade", "p_edlevel", "euRefVote", "mii_text", "wt"]])
+    clean = latest_interviews(panel.filter(~bad)).select(
+        "id", "wave", parse_time("starttime").alias("starttime"), parse_time("endtime").alias("endtime"),
+        seconds_between(parse_time("starttime"), parse_time("endtime")).alias("duration_s"),
+        blank_to_null("pcon_code").alias("pcon_code"), blank_to_null("msoa11").alias("msoa11"),
+        "age", age_number("age").alias("age_num"),
+        "gender", "country", "gor", "generalElectionVote", "partyId", "likeCon", "likeLab", "likeLD", "leftRight",
+        "turnoutUKGeneral", "p_socgrade", "p_edlevel", "euRefVote", "mii_text", "wt")
     cols = clean.columns
-    path = write_table(clean, "panel_clean_load", root, "clean", partition_by=["wave"])
+    # Rows of a wave go to few tasks, large waves split, so that a wave's folder holds few files.
+    path = write_table(clean.hint("rebalance", F.col("wave")), "panel_clean_load", root, "clean", partition_by=["wave"])
     out = read_back(spark, path, cols)
     return out.withColumn("wave", F.col("wave").cast("int")).select(*cols)
 
@@ -264,15 +266,15 @@ def wave_fieldwork_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per wave: interviews, first and last start, inverted times, mean duration and late
     interviews (started more than 28 days after the wave's first start).
 
-    The first start is a small per-wave aggregate joined back to the rows, so no task
-    ever holds a whole wave.
+    The first starts, one row per wave, are broadcast to the rows, so no task ever holds
+    a whole wave.
     """
     rows = load_panel(spark, root).dropDuplicates().select(
         "wave", parse_time("starttime").alias("st"), parse_time("endtime").alias("et"))
     firsts = rows.groupBy("wave").agg(F.min("st").alias("first_start"))
     dur = seconds_between("st", "et")
     late = F.col("st") > (F.col("first_start") + F.expr("INTERVAL 28 DAYS"))
-    return (rows.join(firsts, "wave")
+    return (rows.join(F.broadcast(firsts), "wave")
                 .groupBy("wave")
                 .agg(F.count(F.lit(1)).alias("n_rows"),
                      F.min("first_start").alias("first_start"),

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import col_of
 
-MAX_LEVELS = 10_000
 
-
-def discover_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted non-null levels of several columns in one distinct job.
-
-    Raises when a column has more than ``max_levels`` levels: one output column per
-    level would make the table unworkably wide, and silently dropping levels would
-    change the results.
-    """
+def discover_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted non-null levels of several columns in one distinct job. They become columns,
+    so this is for closed questions, not for free text."""
     pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("string").alias("v"))
                                           for c in cols])).alias("p")).select("p.c", "p.v")
     rows = pairs.filter(F.col("v").isNotNull()).distinct().collect()
@@ -26,8 +20,6 @@ def discover_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LE
     for c, v in rows:
         levels[c].append(v)
     for c in cols:
-        if len(levels[c]) > max_levels:
-            raise ValueError(f"column {c} has {len(levels[c])} levels, more than {max_levels}")
         levels[c].sort()
     return levels
 

@@ -32,7 +32,9 @@ def fanout_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], righ
     left = left.checkpoint(eager=True)
     n_left = left.count()
     if n_left <= max_broadcast_rows:
-        matched = right.join(F.broadcast(left), key)
+        # A right row is small but becomes many, so the rows are spread over tasks first.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        matched = right.repartition(tasks, right_id).join(F.broadcast(left), key)
     else:
         salted_right = right.withColumn("_salt", (F.xxhash64(F.col(right_id)) % salt + salt) % salt)
         salted_left = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))

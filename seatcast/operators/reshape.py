@@ -78,6 +78,13 @@ def panel_to_long(df: DataFrame, id_col: str = "id", min_cols: int = 16, max_col
     return long.filter(any_value)
 
 
+def drop_repeated_columns(df: DataFrame) -> DataFrame:
+    """Only the first of several columns with the same name."""
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    first = {name: i for i, name in reversed(list(enumerate(df.columns)))}
+    return numbered.select(*[F.col(f"c{i}").alias(name) for name, i in sorted(first.items(), key=lambda x: x[1])])
+
+
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str = "variable",
          value: str = "value", value_type: str = "string") -> DataFrame:
     """Wide to (ids..., variable, value), keeping nulls. Values are cast to one type first."""

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import period_weight
-from seatcast.operators.encode import MAX_LEVELS
 from seatcast.plans.national import POLL_MEASURES, poll_means, poll_period_conform
 from seatcast.plans.output import read_back, write_table
 from seatcast.plans.panel import (PERIODS, answer_shares, load_panel, past_targets, period_means,
                                   recode_geography, seat_msoa_pairs)
+from seatcast.session import ensure_checkpoint_dir
 from seatcast.sources.tables import COVARIATE_MEASURES, read_table
 
 # Measures carried by each covariate source.
@@ -42,10 +42,9 @@ def share_column(question: str, answer: str) -> str:
 
 
 def share_columns(shares: DataFrame) -> list[tuple[str, str, str]]:
-    """(question, answer, column) for every answer seen, from one distinct job."""
+    """(question, answer, column) for every answer seen. The questions are closed, so the
+    questionnaire bounds their number."""
     pairs = sorted((q, a) for q, a in shares.select("question", "answer").distinct().collect())
-    if len(pairs) > MAX_LEVELS:
-        raise ValueError(f"{len(pairs)} answer levels; too many to pivot into columns")
     out, used = [], set()
     for q, a in pairs:
         name = share_column(q, a)
@@ -56,6 +55,14 @@ def share_columns(shares: DataFrame) -> list[tuple[str, str, str]]:
     return out
 
 
+def shares_and_levels(panel: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
+    """Answer shares and their columns. The shares are checkpointed: listing the answers
+    and pivoting them read that small table instead of the panel."""
+    ensure_checkpoint_dir(panel.sparkSession)
+    shares = answer_shares(panel).checkpoint(eager=True)
+    return shares, share_columns(shares)
+
+
 def pivot_shares(shares: DataFrame, levels: list[tuple[str, str, str]]) -> DataFrame:
     """One column per (question, answer) share; the pivot runs on the aggregated shares."""
     aggs = [F.max(F.when((F.col("question") == q) & (F.col("answer") == a), F.col("share"))).alias(c)
@@ -112,8 +119,7 @@ def feature_table(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
     the ordered feature list."""
     panel = load_panel(spark, root)
     means = period_means(panel)
-    shares = answer_shares(panel)
-    levels = share_columns(shares)
+    shares, levels = shares_and_levels(panel)
     wide = pivot_shares(shares, levels)
     polls = poll_means(poll_period_conform(spark, root)).select(
         "period", *[F.col(m).alias(f"poll_{m}") for m in POLL_MEASURES])
@@ -138,13 +144,8 @@ def standardize(df: DataFrame, features: list[str], train: "F.Column") -> DataFr
     s = 0 becomes 1 and null stays null. Only 2 numbers per feature reach the driver."""
     stats = df.filter(train).agg(*[F.avg(c).alias(f"m_{c}") for c in features],
                                  *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
-    out = df
-    for c in features:
-        m = stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0
-        s = stats[f"s_{c}"]
-        s = 1.0 if s is None or s == 0 else s
-        out = out.withColumn(c, (F.col(c) - F.lit(float(m))) / F.lit(float(s)))
-    return out
+    return df.withColumns({c: (F.col(c) - F.lit(float(stats[f"m_{c}"] or 0.0))) / F.lit(float(stats[f"s_{c}"] or 1.0))
+                           for c in features})
 
 
 def principal_components(df: DataFrame, features: list[str], train: "F.Column", k: int = 10) -> DataFrame:
@@ -157,9 +158,7 @@ def principal_components(df: DataFrame, features: list[str], train: "F.Column",
     from pyspark.ml.feature import PCA, VectorAssembler
     filled = df.fillna(0.0, subset=features)
     means = filled.filter(train).agg(*[F.avg(c).alias(c) for c in features]).first()
-    centred = filled
-    for c in features:
-        centred = centred.withColumn(c, F.col(c) - F.lit(float(means[c] or 0.0)))
+    centred = filled.withColumns({c: F.col(c) - F.lit(float(means[c] or 0.0)) for c in features})
     vec = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep").transform(centred)
     n_comp = min(k, len(features))
     model = PCA(k=n_comp, inputCol="_x", outputCol="_pc").fit(vec.filter(train))
@@ -189,8 +188,7 @@ def pca_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     means = period_means(panel).select("pcon_code", "period", *MEAN_FEATURES)
     train = F.col("period") < TRAIN_BEFORE
     z = standardize(means, MEAN_FEATURES, train)
-    shares = answer_shares(panel)
-    levels = share_columns(shares)
+    shares, levels = shares_and_levels(panel)
     wide = pivot_shares(shares, levels)
     table = z.join(wide, ["pcon_code", "period"], "left")
     features = MEAN_FEATURES + [c for _, _, c in levels]

@@ -18,8 +18,8 @@ from seatcast.functions.scalar import (age_number, blank_to_null, is_bad_time, l
 from seatcast.operators.encode import first_appearance_codes
 from seatcast.operators.lookup import last_by
 from seatcast.plans.output import read_back, write_table
-from seatcast.sources.committed import commit_missing_partitions
-from seatcast.sources.tables import POSITION, read_table
+from seatcast.sources.committed import commit_missing_partitions, read_committed, source_version
+from seatcast.sources.tables import POSITION, read_table, table_path
 from seatcast.session import work_path
 
 # Answer columns summarised per seat and period.
@@ -298,12 +298,11 @@ def wave_weight_deciles_approx(spark: SparkSession, root: str) -> DataFrame:
 def panel_checkpoint_resume(spark: SparkSession, root: str, periods=None) -> DataFrame:
     """Seat answer shares committed one period at a time.
 
-    Periods already in the table are skipped; the rest are written to a hidden staging
-    folder and renamed into place one by one, so a stopped run leaves whole periods
-    only and a rerun fills in exactly the missing ones.
+    Periods already committed are skipped, so a stopped run leaves whole periods only and
+    a rerun fills in exactly the missing ones. Changed input starts a new table.
     """
-    table = work_path(spark, "panel_checkpoint_resume", root, "seat_answer_shares")
+    version = source_version(spark, table_path(root, "panel_waves"))
+    table = work_path(spark, "panel_checkpoint_resume", root, version, "seat_answer_shares")
     shares = answer_shares(load_panel(spark, root))
     commit_missing_partitions(shares, table, "period", periods or PERIODS)
-    cols = ["pcon_code", "period", "question", "answer", "n", "share"]
-    return spark.read.parquet(table).withColumn("period", F.col("period").cast("int")).select(*cols)
+    return read_committed(spark, table, "period", shares.schema)

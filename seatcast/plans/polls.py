@@ -304,9 +304,13 @@ def pair_fits_by_date(rows: DataFrame, rcond: float = 1e-10) -> DataFrame:
     return gathered.mapInPandas(fit, "workbook string, date date, coef array<double>")
 
 
+#: The (gender, grade, age band) cells that seats and dates are compared on, in order.
+CELLS = [(g, c, a) for g in RAKE_DIMS["gender"] for c in RAKE_DIMS["social_grade"] for a in RAKE_DIMS["age_band"]]
+
+
 def date_cell_predictions(fits: DataFrame) -> DataFrame:
-    """Prediction for each (gender, grade, age band) cell and date: the mean of the pair
-    model over the six ordered pairs of the cell's three groups, which is
+    """``predictions`` of every cell in the order of ``CELLS``, one row per date: the mean of
+    the pair model over the six ordered pairs of the cell's three groups, which is
     const + (sum of the groups' first-member and second-member effects) / 3."""
     levels = sorted(PAIR_GROUPS)
     position = {t: i + 1 for i, t in enumerate(PAIR_TERMS)}
@@ -319,32 +323,36 @@ def date_cell_predictions(fits: DataFrame) -> DataFrame:
             return F.lit(0.0)
         return term(f"demographic_1_{group}") + term(f"demographic_2_{group}")
 
-    cells = []
-    for g in RAKE_DIMS["gender"]:
-        for c in RAKE_DIMS["social_grade"]:
-            for a in RAKE_DIMS["age_band"]:
-                pred = term("const") + (effect(g) + effect(c) + effect(a)) / F.lit(3.0)
-                cells.append(F.struct(F.lit(g).alias("gender"), F.lit(c).alias("social_grade"),
-                                      F.lit(a).alias("age_band"), pred.alias("prediction")))
-    return fits.select("workbook", "date", F.inline(F.array(*cells)))
+    return fits.select("workbook", "date", F.array(*[
+        term("const") + (effect(g) + effect(c) + effect(a)) / F.lit(3.0) for g, c, a in CELLS]).alias("predictions"))
+
 
+def seat_cell_proportions(cells: DataFrame) -> DataFrame:
+    """``proportions`` of every cell in the order of ``CELLS``, one row per seat."""
+    def proportion(g, c, a):
+        own = (F.col("gender") == g) & (F.col("social_grade") == c) & (normalize_label("age_band") == a)
+        return F.sum(F.when(own, F.col("proportion")))
 
-MAX_BROADCAST_CELLS = 2_000_000
+    seats = cells.groupBy("pcon_code").agg(F.array(*[proportion(*cell) for cell in CELLS]).alias("found"))
+    return seats.filter(F.exists("found", lambda x: x.isNotNull())).select(
+        "pcon_code", F.transform("found", lambda x: F.coalesce(x, F.lit(0.0))).alias("proportions"))
 
 
 def pairwise_poststrat(spark: SparkSession, root: str) -> DataFrame:
     """Post-stratified Conservative intention per seat and poll date: the pair model of
     each date predicts every census cell, weighted by the cell's share of the seat's
-    adults (not renormalised; ``covered`` is the share with a prediction)."""
+    adults (not renormalised; ``covered`` is the share with a prediction).
+
+    The result has a row for every seat and date, so one row per seat meets one row per
+    date and nothing is shuffled afterwards. The dates are spread first: they are few
+    bytes, but each becomes as many rows as there are seats.
+    """
     from seatcast.plans.census import load_census, poststrat_cells
-    preds = date_cell_predictions(pair_fits_by_date(load_crosstab(spark, root)))
-    cells = poststrat_cells(load_census(spark, root)).select(
-        "pcon_code", "gender", "social_grade", normalize_label("age_band").alias("age_band"), "proportion")
-    # The census frame is seats x 16 cells, fixed by the geography; broadcast it only
-    # when its measured size allows, else let Spark shuffle both sides.
-    side = F.broadcast(cells) if cells.count() <= MAX_BROADCAST_CELLS else cells
-    joined = preds.join(side, ["gender", "social_grade", "age_band"])
-    contrib = F.col("prediction") * F.col("proportion")
-    return joined.groupBy("pcon_code", "workbook", "date").agg(
-        F.coalesce(F.sum(contrib), F.lit(0.0)).alias("estimate"),
-        F.coalesce(F.sum(F.when(F.col("prediction").isNotNull(), F.col("proportion"))), F.lit(0.0)).alias("covered"))
+    dates = date_cell_predictions(pair_fits_by_date(load_crosstab(spark, root)))
+    seats = seat_cell_proportions(poststrat_cells(load_census(spark, root)))
+    spread = dates.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "workbook", "date")
+    cells = range(len(CELLS))
+    return spread.crossJoin(seats).select(
+        "pcon_code", "workbook", "date",
+        sum((F.get("predictions", F.lit(i)) * F.get("proportions", F.lit(i)) for i in cells), F.lit(0.0)).alias("estimate"),
+        sum((F.get("proportions", F.lit(i)) for i in cells), F.lit(0.0)).alias("covered"))

@@ -30,19 +30,20 @@ def poll_cells_stream(spark: SparkSession, source: str, work: str, max_files_per
         if not batch.isEmpty():
             batch.write.mode("append").partitionBy("workbook").parquet(cells_path)
             bad_value_cells(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine)
-            # A semi-join on the partition column: the touched workbooks stay on the
-            # executors and only their partitions of the store are read back.
-            touched = batch.select("workbook").distinct()
-            stored = spark.read.schema(POLL_CELLS).parquet(cells_path).join(touched, "workbook", "left_semi")
+            # The names of the batch's workbooks, as a filter on the partition column: only
+            # their folders of the store are read back.
+            touched = [r[0] for r in batch.select("workbook").distinct().collect()]
+            stored = spark.read.schema(POLL_CELLS).parquet(cells_path).filter(F.col("workbook").isin(touched))
             (crosstab_rows(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                                   .partitionBy("workbook").parquet(table))
         batch.unpersist()
 
     stream = parquet_stream(spark, source, POLL_CELLS, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
+    empty = crosstab_rows(spark.createDataFrame([], POLL_CELLS))
     if not path_exists(spark, table):
-        return crosstab_rows(spark.createDataFrame([], POLL_CELLS))
-    return spark.read.parquet(table).select(*CROSSTAB_COLUMNS)
+        return empty
+    return spark.read.schema(empty.schema).parquet(table).select(*CROSSTAB_COLUMNS)
 
 
 def national_polls_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:

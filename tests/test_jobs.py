@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from seatcast.plans import demographic, panel, polls, targets
+from seatcast.plans import census, demographic, panel, polls, targets
 from seatcast.plans.wide import panel_wide_to_long as wide_long
 
 
@@ -210,3 +210,26 @@ def test_rake_seat_cells_meet_national_margins(spark, odd):
             sums = seat.groupby(dim)["p"].sum()
             for level, total in sums.items():
                 assert abs(total - margins[dim][level]) < 1e-6
+
+
+def test_pairwise_poststrat_averages_pair_predictions(spark, odd):
+    fits = polls.pair_fits_by_date(polls.load_crosstab(spark, odd)).toPandas()
+    cells = census.poststrat_cells(census.load_census(spark, odd)).toPandas()
+    cells = cells.assign(age_band=cells["age_band"].str.replace("-", "_")).dropna(subset=["gender", "social_grade", "age_band"])
+    want = {}
+    for fit in fits.itertuples():
+        coef = dict(zip(polls.PAIR_TERMS, fit.coef))
+
+        def predict(groups):
+            pairs = [(x, y) for x in groups for y in groups if x != y]
+            return np.mean([coef["const"] + coef.get(f"demographic_1_{x}", 0) + coef.get(f"demographic_2_{y}", 0)
+                            for x, y in pairs])
+
+        for cell in cells.itertuples():
+            estimate, covered = want.get((cell.pcon_code, fit.workbook, fit.date), (0.0, 0.0))
+            want[cell.pcon_code, fit.workbook, fit.date] = (
+                estimate + predict([cell.gender, cell.social_grade, cell.age_band]) * cell.proportion, covered + cell.proportion)
+    got = {(r.pcon_code, r.workbook, r.date): (r.estimate, r.covered)
+           for r in polls.pairwise_poststrat(spark, odd).toPandas().itertuples()}
+    assert got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k]) for k in want)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.tokens import tokenizer_path, WordEncoder
+from seatcast.llm.tokens import tokenizer_path, word_encoder
 from seatcast.llm.words import slices
 
 LENGTH = 4096
@@ -154,7 +154,7 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     path = tokenizer_path(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(path), None
+        encoder, packer = word_encoder(path), None
         stops = np.zeros(1 << 16, bool)
         for mark in (b".", b"!", b"?"):
             stops[encoder.encode(mark)] = True

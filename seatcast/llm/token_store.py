@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatcast.llm.tokens import tokenizer_path, WordEncoder
+from seatcast.llm.tokens import tokenizer_path, word_encoder
 from seatcast.llm.words import mix, slices
 
 END = 1
 #: Bits per key left in a level of the hash function.
 GAMMA = 2
 #: Bytes of text in a shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: The payload's length, the number of keys and the number of levels.
 TAIL = "<QQB"
 MANIFEST = "file string, first_key long, last_key long, n_docs long, n_tokens long"
@@ -133,7 +133,7 @@ class Shard:
 
 def _write_shard(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, payloads = WordEncoder(path), [], []
+        encoder, keys, payloads = word_encoder(path), [], []
         for batch, texts in slices(batches):
             for key, text in zip(batch.column(0).to_pylist(), texts, strict=True):
                 if not keys or key != keys[-1]:

@@ -7,14 +7,15 @@ one lookup per word several times as fast as encoding each text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
 import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words that a task's cache holds at most; it then starts anew. The ids stay the same.
-CACHED_WORDS = 1_000_000
+#: Words that an encoder's cache holds at most; it then starts anew. The ids stay the same.
+CACHED_WORDS = 600_000
 #: Bytes up to which a word is cached.
 CACHED_LENGTH = 64
 
@@ -76,3 +77,9 @@ class WordEncoder:
                     known[word] = ids
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.uint16)
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder: the tasks that a worker runs in turn share its cache."""
+    return WordEncoder(path)

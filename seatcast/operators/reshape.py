@@ -78,6 +78,23 @@ def panel_to_long(df: DataFrame, id_col: str = "id", min_cols: int = 16, max_col
     return long.filter(any_value)
 
 
+def first_answers(df: DataFrame, id_col: str = "id", wave_col: str = "entry_wave") -> DataFrame:
+    """Each row's first non-null value per stem, in order of the waves, and the first wave
+    with any value. Stems are resolved one by one, so a row may mix waves; rows without a
+    value are left out. Stems whose wave columns mix numbers and text become text."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    by_wave: dict[int, list[str]] = {}
+    values = []
+    for stem, waves in stems_by_coverage(df.columns, 1, len(df.columns)).items():
+        kind = _common_type([types[c] for c in waves.values()])
+        values.append(F.coalesce(*[F.col(f"`{waves[w]}`").cast(kind) for w in sorted(waves)]).alias(stem))
+        for wave, name in waves.items():
+            by_wave.setdefault(wave, []).append(name)
+    entry = F.coalesce(*[F.when(F.coalesce(*[F.col(f"`{c}`").cast("string") for c in by_wave[w]]).isNotNull(), F.lit(w))
+                         for w in sorted(by_wave)])
+    return df.select(id_col, entry.alias(wave_col), *values).filter(F.col(wave_col).isNotNull())
+
+
 def drop_repeated_columns(df: DataFrame) -> DataFrame:
     """Only the first of several columns with the same name."""
     numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])

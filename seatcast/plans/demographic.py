@@ -8,12 +8,13 @@ the census shares, so the model never needs the rows on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.functions.scalar import normalize_label
+from seatcast.functions.scalar import hash_uniform, normalize_label
 from seatcast.operators.aggregate import describe, equal_width_histogram
 from seatcast.operators.linear import OlsFit, cell_statistics, dummy_design, fit_cells, fit_metrics
+from seatcast.operators.multilevel import fit_multilevel
 from seatcast.plans.census import load_census, poststrat_cells, seat_profile
 from seatcast.plans.output import read_back, write_table
 from seatcast.sources.tables import read_table
@@ -27,10 +28,15 @@ PROFILE_COLUMN = {"Male": "male", "Female": "female", "ABC1": "abc1", "C2DE": "c
 RESPONDENT_COLUMNS = ["respondent_id", "interviewed_at", "gender", "social_grade", "age_band", "region", "eu_ref",
                       "vote_intention", "con_vote", "weight"]
 
+# Factors of the multilevel model, and the share of respondents that its error is measured on.
+MULTILEVEL_FACTORS = ["gender", "social_grade", "age_band", "region"]
+HOLDOUT_SHARE, HOLDOUT_SEED = 0.2, 123
 
-def usable_respondents(respondents: DataFrame) -> DataFrame:
-    return respondents.filter(F.col("gender").isNotNull() & F.col("social_grade").isNotNull()
-                              & F.col("age_band").isNotNull() & F.col("con_vote").isin(0.0, 1.0))
+
+def is_usable() -> Column:
+    """True for a respondent with all demographics and a 0/1 label."""
+    return (F.col("gender").isNotNull() & F.col("social_grade").isNotNull()
+            & F.col("age_band").isNotNull() & F.col("con_vote").isin(0.0, 1.0))
 
 
 def fit_rows(respondents: DataFrame) -> DataFrame:
@@ -136,7 +142,42 @@ def poll_respondents_clean(spark: SparkSession, root: str) -> DataFrame:
     """Distinct respondents split into usable rows (written as the clean table) and a
     quarantine of rows missing a demographic or a 0/1 label."""
     rows = read_table(spark, root, "poll_respondents").dropDuplicates()
-    usable = usable_respondents(rows)
-    write_table(rows.subtract(usable), "poll_respondents_clean", root, "quarantine")
+    usable = rows.filter(is_usable())
+    write_table(rows.filter(~F.coalesce(is_usable(), F.lit(False))), "poll_respondents_clean", root, "quarantine")
     path = write_table(usable, "poll_respondents_clean", root, "clean")
     return read_back(spark, path, RESPONDENT_COLUMNS)
+
+
+def seat_regions(panel: DataFrame) -> DataFrame:
+    """The region that most interviews of each reported seat name; ties go to the smaller name."""
+    counts = panel.filter(F.col("gor").isNotNull()).groupBy("pcon_code", "gor").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("pcon_code").agg(F.min_by("gor", F.struct(-F.col("n"), F.col("gor"))).alias("region"))
+
+
+def mrp_seat_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Multilevel regression and post-stratification: the chance of a Conservative vote by
+    demographics and region, weighted by each seat's census cells.
+
+    Regions with few respondents are drawn towards the average, and a seat without a
+    known region counts as average. The error on a seeded fifth of the respondents is reported beside that of the
+    training mean; the estimates come from a fit on all of them.
+    """
+    people = (read_table(spark, root, "poll_respondents").dropDuplicates().filter(is_usable())
+              .withColumn("held", hash_uniform(HOLDOUT_SEED, "respondent_id") < HOLDOUT_SHARE))
+    cells = cell_statistics(people, [*MULTILEVEL_FACTORS, "held"], "con_vote")
+    train, test = cells[~cells["held"].astype(bool)], cells[cells["held"].astype(bool)]
+    tested = spark.createDataFrame(test[[*MULTILEVEL_FACTORS, "n", "sy"]].astype(object).where(test.notna(), None).values.tolist(),
+                                   "gender string, social_grade string, age_band string, region string, n bigint, sy double")
+
+    def error(p: Column) -> Column:
+        """Mean squared error of a probability over 0/1 labels, from their counts."""
+        return F.sum(F.col("n") * p * p - 2 * p * F.col("sy") + F.col("sy")) / F.sum("n")
+
+    mean = F.lit(float(train["sy"].sum() / max(train["n"].sum(), 1)))
+    write_table(tested.agg(error(fit_multilevel(train, MULTILEVEL_FACTORS).probability()).alias("holdout_mse"),
+                           error(mean).alias("mean_mse"), F.sum("n").alias("n_holdout")),
+                "mrp_seat_estimate", root, "holdout_error")
+
+    frame = poststrat_cells(load_census(spark, root)).join(seat_regions(read_table(spark, root, "panel_waves")), "pcon_code", "left")
+    chance = fit_multilevel(cells, MULTILEVEL_FACTORS).probability()
+    return frame.groupBy("pcon_code").agg(F.max("region").alias("region"), F.sum(chance * F.col("proportion")).alias("estimate"))

@@ -17,6 +17,7 @@ from seatcast.functions.scalar import (age_number, blank_to_null, is_bad_time, l
                                        parse_time, scale_0_10, seconds_between, wave_period)
 from seatcast.operators.encode import first_appearance_codes
 from seatcast.operators.lookup import last_by
+from seatcast.operators.rank import global_rank
 from seatcast.plans.output import read_back, write_table
 from seatcast.sources.committed import commit_missing_partitions, read_committed, source_version
 from seatcast.sources.tables import POSITION, read_table, table_path
@@ -25,6 +26,9 @@ from seatcast.session import work_path
 # Answer columns summarised per seat and period.
 SHARE_QUESTIONS = ["generalElectionVote", "partyId", "likeCon", "likeLab", "likeLD", "leftRight",
                    "turnoutUKGeneral", "p_socgrade", "p_edlevel", "euRefVote", "gender", "country", "gor"]
+# Closed questions that respondent-level models take as indicators.
+ENCODED_QUESTIONS = ["country", "generalElectionVote", "gor", "likeCon", "likeLD", "likeLab", "p_edlevel", "p_socgrade",
+                     "leftRight", "partyId", "turnoutUKGeneral"]
 PERIODS = [2015, 2017, 2019, 2024]
 PAST_PERIODS = [2015, 2017, 2019]
 
@@ -133,17 +137,17 @@ def past_targets(spark: SparkSession, root: str) -> DataFrame:
 # Jobs
 
 
-def panel_clean_load(spark: SparkSession, root: str) -> DataFrame:
+def clean_panel(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Clean panel table: one row per (id, wave), times parsed, codes tidied.
 
     Rows with an unparseable time go to a quarantine table. Among the rows of an
     (id, wave), the latest endtime wins, then the latest starttime, then the greatest
     vote answer, nulls lowest; the remaining columns break any last tie so the choice
-    never depends on row order. The table is written partitioned by wave.
+    never depends on row order. The table is written for the job, partitioned by wave.
     """
     panel = load_panel(spark, root)
     bad = is_bad_time("starttime") | is_bad_time("endtime")
-    write_table(panel.filter(bad), "panel_clean_load", root, "quarantine")
+    write_table(panel.filter(bad), job, root, "quarantine")
     clean = latest_interviews(panel.filter(~bad)).select(
         "id", "wave", parse_time("starttime").alias("starttime"), parse_time("endtime").alias("endtime"),
         seconds_between(parse_time("starttime"), parse_time("endtime")).alias("duration_s"),
@@ -153,11 +157,39 @@ def panel_clean_load(spark: SparkSession, root: str) -> DataFrame:
         "turnoutUKGeneral", "p_socgrade", "p_edlevel", "euRefVote", "mii_text", "wt")
     cols = clean.columns
     # Rows of a wave go to few tasks, large waves split, so that a wave's folder holds few files.
-    path = write_table(clean.hint("rebalance", F.col("wave")), "panel_clean_load", root, "clean", partition_by=["wave"])
+    path = write_table(clean.hint("rebalance", F.col("wave")), job, root, "clean", partition_by=["wave"])
     out = read_back(spark, path, cols)
     return out.withColumn("wave", F.col("wave").cast("int")).select(*cols)
 
 
+def panel_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    return clean_panel(spark, root, "panel_clean_load")
+
+
+def panel_answer_encode(spark: SparkSession, root: str) -> DataFrame:
+    """All categorical answers of each clean interview as sparse 0/1 indicators: ``active``
+    lists the numbers of those that are 1.
+
+    Every distinct answer to a question is an indicator, numbered by name; the numbered
+    list is written beside the result. Each question's answers are looked up by a join of
+    its own, so rows are never multiplied. The answers are few and get broadcast; a
+    question with very many of them is joined by a shuffle instead.
+    """
+    job = "panel_answer_encode"
+    clean = clean_panel(spark, root, job)
+    answers = clean.select(F.inline(F.array(*[F.struct(F.lit(q).alias("question"), F.col(q).alias("answer"))
+                                              for q in ENCODED_QUESTIONS])))
+    names = answers.filter(F.col("answer").isNotNull()).distinct().withColumn("name", F.concat_ws("_", "question", "answer"))
+    numbered = global_rank(names, ["name"], "place").select((F.col("place") - 1).cast("int").alias("number"), "name", "question", "answer")
+    numbered = read_back(spark, write_table(numbered, job, root, "indicators"), numbered.columns)
+    out = clean.select("id", "wave", *ENCODED_QUESTIONS)
+    for q in ENCODED_QUESTIONS:
+        own = numbered.filter(F.col("question") == q).select(F.col("answer").alias(q), F.col("number").alias(f"n_{q}"))
+        out = out.join(own, q, "left")
+    active = F.array_sort(F.array_compact(F.array(*[F.col(f"n_{q}") for q in ENCODED_QUESTIONS])))
+    return out.select("id", "wave", active.alias("active"), F.lit(numbered.count()).cast("int").alias("n_indicators"))
+
+
 def respondent_location_impute(spark: SparkSession, root: str) -> DataFrame:
     return respondent_locations(load_panel(spark, root))
 
@@ -254,11 +286,12 @@ def results_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seat_respondents_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct respondents per reported seat and wave (HyperLogLog++,
-    1% relative standard deviation), with the exact row count."""
+    """Approximate distinct respondents per reported seat and wave (HyperLogLog sketch, below
+    1% relative standard deviation), with the exact row count. A sketch of few respondents
+    stays small and exact, and most seats have few in a wave."""
     panel = load_panel(spark, root).filter(F.col("pcon_code").isNotNull() & (F.col("pcon_code") != ""))
     return panel.groupBy("pcon_code", "wave").agg(
-        F.approx_count_distinct("id", 0.01).alias("approx_respondents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(14))).alias("approx_respondents"),
         F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import (WAVE_COLUMN_PATTERN, first_w_stem, wave_number, wave_number_v1,
                                        wave_stem, wave_stem_v1)
-from seatcast.operators.reshape import panel_to_long
+from seatcast.operators.reshape import first_answers, panel_to_long
 from seatcast.plans.output import read_back, write_table
 from seatcast.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def panel_wide_to_long(spark: SparkSession, root: str) -> DataFrame:
     cols = long.columns
     path = write_table(long, "panel_wide_to_long", root, "long_panel")
     return read_back(spark, path, cols)
+
+
+def panel_entry_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each respondent's first answer to every question, whichever wave it came in, and the
+    wave of their first interview. One pass over the rows, without a shuffle."""
+    return first_answers(read_table(spark, root, "panel_wide"))

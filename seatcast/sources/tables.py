@@ -7,6 +7,9 @@ changes type.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
@@ -125,6 +128,36 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
+def read_mixed_csv(spark: SparkSession, path: str, file_column: str = "file_name") -> DataFrame:
+    """CSV files with differing headers as one table of text columns.
+
+    Columns are matched by name, not by place. A file without a column has null there; of a
+    name that a header repeats, the first column counts. Quoted fields may hold commas, quotes and line breaks, and a
+    quoted empty field is '' where a bare one is null. The header of each file is read by a short job of its own; files
+    with the same header are then scanned together. ``file_column`` holds the file's name.
+    """
+    def reader(header: bool):
+        # No text equals this null marker, so only bare empty fields are null.
+        return spark.read.options(header=header, multiLine=True, quote='"', escape='"', nullValue="\0", emptyValue="")
+
+    files = [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = pool.map(lambda f: tuple(reader(False).csv(f).head() or ()), sorted(files))
+    alike: dict[tuple, list[str]] = {}
+    for file, header in zip(sorted(files), headers, strict=True):
+        alike.setdefault(header, []).append(file)
+    parts = []
+    for header, own in alike.items():
+        places = {name: i for i, name in reversed(list(enumerate(header))) if name is not None}
+        rows = reader(True).schema(", ".join(f"c{i} string" for i in range(len(header)))).csv(own) if header else None
+        if rows is not None:
+            parts.append(rows.select(F.col("_metadata.file_name").alias(file_column),
+                                     *[F.col(f"c{i}").alias(name) for name, i in sorted(places.items(), key=lambda x: x[1])]))
+    if not parts:
+        return spark.createDataFrame([], f"{file_column} string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_by_extension(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Pick the reader from the path's suffix: ``.csv`` or ``.parquet``. Any other
     suffix raises, so a wrong file is never read as an empty table."""

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 
 from seatcast.sources import read_by_extension, read_csv_folder
+from seatcast.plans.areas import load_area_files
+from seatcast.sources.tables import read_mixed_csv
 
 
 def _write(folder, name, text):
@@ -35,3 +37,19 @@ def test_read_by_extension_dispatches_and_rejects(spark):
     assert read_by_extension(spark, os.path.join(folder, "b.parquet")).count() == 1
     with pytest.raises(ValueError):
         read_by_extension(spark, os.path.join(folder, "c.xlsx"))
+
+
+def test_files_with_differing_headers_bind_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="mixed-")
+    # Made-up area files: other column orders, a repeated name, and text that needs quoting.
+    _write(folder, "old", 'area_code,area_name,rate,rate\nX1,"Ash, ""Upper""\nand Lower",1.5,0\nX2,  Élm  ,2e-3,0\nX2,  Élm  ,2e-3,0\n')
+    _write(folder, "new", 'age,gss_code,ons_code,area_name\n40,X3,,""\n,X4,Y4,\nn/a,X5,,Oak\n')
+    rows = {r.area_name: r for r in read_mixed_csv(spark, folder).filter("file_name = 'old'").collect()}
+    assert rows['Ash, "Upper"\nand Lower'].rate == "1.5" and rows["  Élm  "].gss_code is None
+    assert {tuple(r) for r in load_area_files(spark, [folder]).collect()} == {
+        ("old", "X1", 'Ash, "Upper"\nand Lower', "rate", 1.5), ("old", "X2", "  Élm  ", "rate", 0.002), ("new", "X3", "", "age", 40.0)}
+    assert load_area_files(spark, [folder]).count() == 3
+
+
+def test_no_files_give_no_measures(spark):
+    assert load_area_files(spark, [tempfile.mkdtemp(prefix="empty-")]).isEmpty()

@@ -2,71 +2,88 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seatcast.plans.panel import SHARE_QUESTIONS, respondent_locations
 from seatcast.functions.scalar import wave_period
+from seatcast.plans.panel import SHARE_QUESTIONS
 from seatcast.session import work_path
 from seatcast.sources.committed import path_exists
 from seatcast.sources.tables import PANEL_WAVES, table_path
 from seatcast.streaming.source import parquet_stream, run_available
 
-BUCKETS = 64
+CHANGE_COLUMNS = ["pcon_code", "change", "period", *SHARE_QUESTIONS]
+CHANGES = "pcon_code string, change int, period int, " + ", ".join(f"{q} string" for q in SHARE_QUESTIONS)
 
 
-def bucket_of(id_col: str, buckets: int) -> "F.Column":
-    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
+def present_seat(first_waves: dict[str, int]) -> str | None:
+    """The seat code whose earliest wave is latest; ties go to the greater code."""
+    return max(first_waves, key=lambda code: (first_waves[code], code), default=None)
 
 
-def bucket_counts(rows: DataFrame) -> DataFrame:
-    """Answer counts of a set of whole respondents, null answers included, per bucket.
+def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Interviews that one respondent's new rows add to a seat or take from it.
 
-    A respondent's imputed seat depends on all of their rows, so counts are rebuilt per
-    bucket of respondents: every row of a respondent is in the same bucket.
+    The state holds each reported seat's earliest wave, and the distinct interviews that count
+    towards an election period. If the new rows move the respondent to another seat, all
+    earlier interviews move along.
     """
-    rows = rows.repartition("id").dropDuplicates()
-    located = rows.join(respondent_locations(rows), "id").withColumn("period", wave_period("wave"))
-    located = located.filter(F.col("pcon_code_imputed").isNotNull() & F.col("period").isNotNull())
-    pairs = located.select("bucket", F.col("pcon_code_imputed").alias("pcon_code"), "period", F.inline(F.array(*[
-        F.struct(F.lit(q).alias("question"), F.col(q).cast("string").alias("answer")) for q in SHARE_QUESTIONS])))
-    return pairs.groupBy("bucket", "pcon_code", "period", "question", "answer").agg(F.count(F.lit(1)).alias("n"))
+    first_waves, known = json.loads(state.get[0]) if state.exists else ({}, {})
+    before, new = present_seat(first_waves), {}
+    for frame in frames:
+        for _, wave, code, mark, period, *answers in frame.itertuples(index=False, name=None):
+            if isinstance(code, str) and code:
+                first_waves[code] = min(int(wave), first_waves.get(code, int(wave)))
+            if period and mark not in known:
+                new[mark] = [int(period), *[a if isinstance(a, str) else None for a in answers]]
+    after = present_seat(first_waves)
+    rows = [(after, 1, *row) for row in new.values()]
+    if after != before:
+        rows += [(seat, change, *row) for row in known.values() for seat, change in ((before, -1), (after, 1))]
+    state.update((json.dumps([first_waves, {**known, **new}]),))
+    yield pd.DataFrame([r for r in rows if r[0] is not None], columns=CHANGE_COLUMNS)
 
 
 def shares_from_counts(counts: DataFrame) -> DataFrame:
-    summed = counts.groupBy("pcon_code", "period", "question", "answer").agg(F.sum("n").alias("n"))
+    summed = counts.groupBy("pcon_code", "period", "question", "answer").agg(F.sum("n").alias("n")).filter("n > 0")
     total = F.sum("n").over(Window.partitionBy("pcon_code", "period", "question"))
     return (summed.withColumn("share", F.col("n") / total).filter(F.col("answer").isNotNull())
                   .select("pcon_code", "period", "question", "answer", "n", "share"))
 
 
-def panel_shares_stream(spark: SparkSession, source: str, work: str, buckets: int = BUCKETS,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def panel_shares_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep seat answer shares current as interviews arrive, late ones included.
 
-    Rows are stored by respondent bucket; each micro-batch rebuilds the counts of the
-    buckets it touched from their stored rows (so a respondent whose imputed seat moves
-    takes all their rows along) and replaces those count partitions. The shares are
-    summed from the counts, which are small. Exact repeats, also across batches, count
-    once because each rebuild removes them.
+    Each respondent's few relevant answers are kept as state, so a batch costs what its own
+    respondents cost, however long the history is. It yields changes of the answer counts, which are summed
+    and written to the batch's own folder; a batch that runs again overwrites it. The shares
+    are summed from these small tables. Exact repeats, also across batches, count once.
+    Large panels need a state store that keeps its state on disk
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
-    rows_path, counts_path = f"{work}/rows", f"{work}/counts"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", bucket_of("id", buckets)).persist()
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-        if touched:
-            batch.write.mode("append").partitionBy("bucket").parquet(rows_path)
-            stored = spark.read.parquet(rows_path).filter(F.col("bucket").isin(touched))
-            (bucket_counts(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                                  .partitionBy("bucket").parquet(counts_path))
-        batch.unpersist()
-
-    stream = parquet_stream(spark, source, PANEL_WAVES, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(upsert), f"{work}/checkpoint")
-    if not path_exists(spark, counts_path):
+    counts = f"{work}/count_changes"
+
+    def write_counts(changes: DataFrame, batch_id: int) -> None:
+        pairs = changes.select("pcon_code", "period", "change", F.inline(F.array(*[
+            F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in SHARE_QUESTIONS])))
+        (pairs.groupBy("pcon_code", "period", "question", "answer").agg(F.sum("change").alias("n")).filter("n <> 0")
+              .write.mode("overwrite").parquet(f"{counts}/batch={batch_id}"))
+
+    rows = parquet_stream(spark, source, PANEL_WAVES, max_files_per_trigger)
+    # Equal rows have equal marks; the rows' full text stays out of the state.
+    mark = F.md5(F.to_json(F.struct("*")).cast("binary"))
+    slim = rows.filter(F.col("id").isNotNull()).select(
+        "id", "wave", "pcon_code", mark.alias("mark"), F.coalesce(wave_period("wave"), F.lit(0)).alias("period"), *SHARE_QUESTIONS)
+    changes = slim.groupBy("id").applyInPandasWithState(_changes, CHANGES, "answers string", "update", GroupStateTimeout.NoTimeout)
+    run_available(changes.writeStream.outputMode("update").foreachBatch(write_counts), f"{work}/checkpoint")
+    if not path_exists(spark, counts):
         return spark.createDataFrame([], "pcon_code string, period int, question string, answer string, n bigint, share double")
-    return shares_from_counts(spark.read.parquet(counts_path))
+    return shares_from_counts(spark.read.parquet(counts))
 
 
 def panel_stream_seat_shares(spark: SparkSession, root: str) -> DataFrame:

@@ -38,11 +38,8 @@ def test_poll_stream_equals_one_run(spark, odd_dir):
 
 
 def test_panel_stream_equals_one_run(spark, odd_dir):
-    def stream(*args, **options):
-        return panel_shares_stream(*args, buckets=4, **options)
-
     panel = load_panel(spark, odd_dir)
-    assert _streamed(spark, panel, stream) == _rows(answer_shares(panel))
+    assert _streamed(spark, panel, panel_shares_stream) == _rows(answer_shares(panel))
 
 
 def test_committed_partitions_survive_a_stop(spark):

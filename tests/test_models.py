@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import age_number, decimal_or_null
-from seatcast.models.trees import baseline_rmse, fit_shrunk_trees, rmse, shrinkage
+from seatcast.models.trees import baseline_rmse, fit_shrunk_trees, fit_trees, rmse, shrinkage, step_size
 from seatcast.plans.forecast import draw_settings, within_deadline
 
 
@@ -22,6 +22,13 @@ def test_trees_beat_the_mean_where_there_is_signal(spark):
     assert rmse(model.predict(test), "y") < 0.5 * baseline_rmse(train, test, "y", "weight")
 
 
+def test_fast_learning_on_sampled_rows_stays_bounded(spark):
+    draw = random.Random(4)
+    df = spark.createDataFrame([(draw.random(), draw.random(), draw.random()) for _ in range(200)], "a double, b double, y double").coalesce(1).cache()
+    model = fit_trees(df, ["a", "b"], "y", params={"stepSize": step_size(0.9), "maxDepth": 2, "maxIter": 30, "subsamplingRate": 0.5})
+    assert rmse(model.predict(df), "y") < 1
+
+
 def test_useless_predictions_leave_the_mean(spark):
     held = spark.createDataFrame([(1.0, 1.0, 0.0, 0.5), (0.0, 1.0, 1.0, 0.5)], "y double, w double, prediction double, mean double")
     assert shrinkage(held, "y", "w") == 0.0

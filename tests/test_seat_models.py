@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seatcast.functions.scalar import period_weight
 from seatcast.models import trees
 from seatcast.operators.multilevel import fit_multilevel
 from seatcast.plans import demographic, forecast, panel, trends
-from seatcast.session import work_path
+from seatcast.session import ensure_checkpoint_dir, work_path
 
 
 def _table(root, name):
@@ -60,7 +61,16 @@ def test_indicators_spell_each_interviews_answers(spark, odd_dir):
         assert [names[i] for i in r.active] == sorted(f"{q}_{own[q]}" for q in panel.ENCODED_QUESTIONS if own[q] is not None)
 
 
+def _narrow_table(spark, root, job):
+    """The seats' mean answers alone as features, which keeps the test short."""
+    targets = panel.past_targets(spark, root).withColumnRenamed("ons_const_id", "pcon_code")
+    table = panel.seat_period_means(spark, root).join(targets, ["pcon_code", "period"], "left").withColumn("weight", period_weight("period"))
+    ensure_checkpoint_dir(spark)
+    return table.coalesce(1).checkpoint(), ["like_con", "like_lab"]
+
+
 def test_backtest_errors_match_brute_force(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(forecast, "model_table", _narrow_table)
     monkeypatch.setitem(trees.SMALL_TREES, "maxIter", 2)
     got = forecast.forecast_backtest(spark, odd_dir).toPandas().set_index(["period", "target"])
     past = _table(odd_dir, "past_results").drop_duplicates("ons_const_id", keep="last").set_index("ons_const_id")

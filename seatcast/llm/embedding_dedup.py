@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ BITS = 48
 ROWS = 4096
 #: Vectors in a block that is compared with another one, and rings that the linking angle is divided into.
 BLOCK, RINGS = 2048, 16
+#: Share of isolated pairs at the linking angle that all passes together may miss, and the fewest passes.
+MISSED, LEAST_PASSES = 0.001, 8
+#: What a range of the sorted vectors yields: links, and the vectors at its ends with their place in it.
+FOUND = "src long, dst long, part int, at int, held long, row long, label long, pass int, vector array<double>"
 
 
 def _unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,20 +54,69 @@ def _keys(passes: int, seed: int):
     return run
 
 
+def passes_needed(rows: int, window: int, least: float) -> int:
+    """Passes that bring all but ``MISSED`` of the pairs at the linking angle within ``window`` of each other, among
+    ``rows`` vectors that point evenly in all directions.
+
+    So many vectors share about log2(rows / window) leading bits with their neighbours in the window. Two vectors
+    agree on each bit with a probability of one minus their angle's share of a half turn.
+    """
+    met = (1 - math.acos(least) / math.pi) ** max(0.0, math.log2(max(rows, 1) / window))
+    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-met)) if met < 1 else 1)
+
+
 def _neighbours(window: int, least: float):
-    """Compare each vector with the ``window`` before it in the partition's order."""
+    """Compare each vector with the ``window`` before it in the partition's order. The first and last ``window``
+    vectors come out too, placed from 0 upwards and from -1 downwards, for ``_links_across``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: pd.DataFrame | None = None
+        number, seen = TaskContext.get().partitionId(), 0
+
+        def ends(rows: pd.DataFrame, first: int) -> pd.DataFrame:
+            return _found(rows.assign(part=number, at=np.arange(first, first + len(rows)), held=seen))
+
         for frame in frames:
             for start in range(0, len(frame), ROWS):
                 part = frame.iloc[start:start + ROWS]
                 new = len(part)
+                if seen < window:
+                    yield ends(part.iloc[:window - seen], seen)
+                seen += new
                 part = part if held is None else pd.concat([held, part])
                 held = part.iloc[-window:]
-                yield _close(part, len(part) - new, window, least)
+                yield _found(_close(part, len(part) - new, window, least))
+        if held is not None:
+            yield ends(held, -len(held))
     return run
 
 
+def _found(frame: pd.DataFrame) -> pd.DataFrame:
+    """``frame`` with the columns of ``FOUND``; those it lacks are null."""
+    names = [c.split()[0] for c in FOUND.split(", ")]
+    return pd.DataFrame({c: frame[c] if c in frame else pd.Series([None] * len(frame), frame.index, object) for c in names})
+
+
+def _links_across(ends: DataFrame, window: int, least: float) -> DataFrame:
+    """Links between vectors of different ranges that lie within ``window`` of each other in the whole order: the last
+    vectors before each range are compared with its first ones."""
+    sizes = sorted(tuple(r) for r in ends.where("at = -1").select("part", "held").collect())
+    carried = []
+    for k, (part, _) in enumerate(sizes):
+        between, before = 0, k - 1
+        while before >= 0 and between < window:
+            carried.append((sizes[before][0], part, between))
+            between, before = between + sizes[before][1], before - 1
+    carried = ends.sparkSession.createDataFrame(carried, "part int, into int, between int")
+    columns = ["row", "label", "pass", "vector"]
+    last = (ends.where("at < 0").join(carried, "part").select("into", (F.col("at") - F.col("between")).alias("at"), *columns)
+            .where(F.col("at") >= -window))
+    first = ends.where("at >= 0").select(F.col("part").alias("into"), "at", *columns)
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        return _close(frame.sort_values("at"), int((frame["at"] < 0).sum()), window, least)
+    return last.union(first).groupBy("into").applyInPandas(run, "src long, dst long")
+
+
 def _close(frame: pd.DataFrame, first: int, window: int, least: float) -> pd.DataFrame:
     rows, labels, passes = (frame[c].to_numpy() for c in ("row", "label", "pass"))
     sizes = np.array([len(v) for v in frame["vector"]])
@@ -140,7 +194,7 @@ def links_in_groups(members: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                           label_column: str = "label", least: float = 0.93, passes: int = 8,
+                           label_column: str = "label", least: float = 0.93, passes: int | None = None,
                            window: int = 64, seed: int = 11) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``, and group them.
 
@@ -151,15 +205,21 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     other. A group without ids has a null ``component_id``. An empty table gives no rows; other columns are ignored.
 
     How it works: equal vectors of a label are one node that counts as often as it occurs,
-    so copies cost nothing however many there are. In each of ``passes`` passes the nodes are sorted by a key of concatenated
+    so copies cost nothing however many there are. In each pass the nodes are sorted by a key of concatenated
     random sign bits, and each is compared with the ``window`` nodes before it in double precision. Close vectors
-    agree on long key prefixes, so each pass is likely to bring them near each other. Links of all passes are united.
-    A group of near copies that exceeds the window is still joined, through links between neighbours in the order;
-    the windows miss some of its links, so those are counted anew over the whole group (``links_in_groups``).
+    agree on long key prefixes, so each pass is likely to bring them near each other. The larger a label, the more
+    vectors come between them, so the number of ``passes`` follows from the largest label unless it is given
+    (``passes_needed``). Links of all passes are united.
+    A group of near copies that exceeds the window is still joined, through links between neighbours in the order.
+    The passes miss some links inside groups, so all links are counted anew within each group: by comparing
+    all members where they fit the window, else by ``links_in_groups``.
     """
     slim = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(label_column).cast("long").alias("label"),
                           F.col(vector_column).cast("array<double>").alias("vector"), F.col(id_column).cast("long").alias("id"))
     table = stored(slim, "vectors")
+    if passes is None:
+        sizes = table.select("label", F.xxhash64("vector").alias("print")).distinct().where("label is not null").groupBy("label").count()
+        passes = passes_needed(sizes.agg(F.max("count")).first()[0] or 0, window, least)
     keyed = table.select("row", "label", "vector").mapInArrow(
         _keys(passes, seed), "row long, label long, vector array<double>, keys array<long>")
     usable = keyed.where("label is not null and size(keys) > 0").withColumn("print", F.sha2(F.to_json("vector").cast("binary"), 256))
@@ -168,13 +228,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     spread = (copies.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
               .select("row", "label", "vector", F.posexplode("keys").alias("pass", "key")))
     ordered = spread.repartitionByRange("label", "pass", "key", "row").sortWithinPartitions("label", "pass", "key", "row")
-    links = stored(ordered.mapInPandas(_neighbours(window, least), "src long, dst long").distinct(), "links")
+    found = stored(ordered.mapInPandas(_neighbours(window, least), FOUND), "found")
+    links = found.where("src is not null").select("src", "dst").union(_links_across(found.where("at is not null"), window, least))
     groups = stored(connected_components(links), "groups")
 
-    large = groups.join(groups.groupBy("component").count().where(F.col("count") > window), "component", "left_semi")
-    in_large = (copies.select(F.col("row").alias("node"), "vector").join(large, "node")
-                .join(nodes.select("node", "copies"), "node"))
-    both = links.union(links.select("dst", "src")).join(large.select(F.col("node").alias("src")), "src", "left_anti")
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    members = stored(copies.select(F.col("row").alias("node"), "vector").join(sized, "node")
+                     .join(nodes.select("node", "copies"), "node"), "grouped")
+    in_large = members.where(F.col("size") > window).drop("size")
+    links = (members.where(F.col("size") <= window)
+             .select(F.col("node").alias("row"), F.col("component").alias("label"), F.lit(0).alias("pass"), "vector")
+             .repartition("label").sortWithinPartitions("label")
+             .mapInPandas(_neighbours(window, least), FOUND).where("src is not null").select("src", "dst"))
+    both = links.union(links.select("dst", "src"))
     counts = (both.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
               .groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("others"))
               .union(links_in_groups(in_large, least)))

@@ -17,6 +17,9 @@ from seatcast.llm.near_dedup import drop_near_duplicates
 from seatcast.llm.packing import pack
 from seatcast.llm.tables import read, stored
 
+#: Percent of shared five-word runs from which two documents are near copies.
+NEAR = 80
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the rejection threshold. The model learns from
@@ -30,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=NEAR)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

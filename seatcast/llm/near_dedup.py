@@ -16,10 +16,8 @@ from seatcast.llm.tables import stored
 from seatcast.llm.words import mix, slices, word_hashes
 
 WORDS = 5
-#: Signature slots (a prime), cut into 21 bands of 6: two documents with a similarity of
-#: 0.85 share no band once in 20,000 times.
-SLOTS, BAND_ROWS = 127, 6
-BANDS = SLOTS // BAND_ROWS
+#: Signature slots (a prime), and how often two documents at the threshold may share no band of them.
+SLOTS, MISSED = 127, 1 / 20_000
 #: Members of a bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 512
 #: Slots of the filter that picks the documents whose full sets are needed.
@@ -69,11 +67,18 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, count: int) -> np.nda
     return best
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band; the band's number is part of its key."""
-    bands = signatures[:, :BANDS * BAND_ROWS].reshape(len(signatures), BANDS, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
-    for k in range(BAND_ROWS):
+def band_rows(percent: int) -> int:
+    """Slots in a band: as many as keep the misses at ``percent`` similarity within ``MISSED``. That makes 21 bands
+    of 6 at 85 percent and 25 bands of 5 at 80."""
+    return max((r for r in range(1, SLOTS) if (1 - (percent / 100) ** r) ** (SLOTS // r) <= MISSED), default=1)
+
+
+def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key per band of ``rows`` slots; the band's number is part of its key."""
+    count = SLOTS // rows
+    bands = signatures[:, :count * rows].reshape(len(signatures), count, rows)
+    keys = np.broadcast_to(np.arange(1, count + 1, dtype=np.uint64), bands.shape[:2])
+    for k in range(rows):
         keys = mix(keys * _LINK + bands[:, :, k])
     return keys
 
@@ -86,14 +91,16 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in slices(batches):
-        sets = [shingle_set(t) for t in texts]
-        sizes = np.array([len(s) for s in sets])
-        keys = band_keys(super_minhash(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets)))
-        yield pa.record_batch({"row": batch.column(0), "id": batch.column(1), "n_shingles": pa.array(sizes, pa.int64()),
-                               "digest": _digests(sets),
-                               "bands": _lists(np.ascontiguousarray(keys).reshape(-1), np.arange(len(sets) + 1) * BANDS)})
+def _describe(rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            sets = [shingle_set(t) for t in texts]
+            sizes = np.array([len(s) for s in sets])
+            keys = band_keys(super_minhash(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets)), rows)
+            ends = np.arange(len(sets) + 1) * keys.shape[1]
+            yield pa.record_batch({"row": batch.column(0), "id": batch.column(1), "n_shingles": pa.array(sizes, pa.int64()),
+                                   "digest": _digests(sets), "bands": _lists(np.ascontiguousarray(keys).reshape(-1), ends)})
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +157,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     slim = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    described = stored(slim.mapInArrow(_describe, "row long, id long, n_shingles long, digest binary, bands array<long>"),
+    described = stored(slim.mapInArrow(_describe(band_rows(percent)), "row long, id long, n_shingles long, digest binary, bands array<long>"),
                        "signatures")
     nodes = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "nodes")
     firsts = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")

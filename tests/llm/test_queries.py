@@ -36,6 +36,18 @@ def test_odd_tables_run(spark, odd_dir):
         assert job(spark, odd_dir).count() == rows
 
 
+def test_pipeline_drops_near_copies_from_four_fifths(spark, small_dir):
+    """Made-up texts of 200 five-word runs. Each changed word breaks five of them: 4 leave a similarity of 0.82, 5 one of 0.78."""
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{k}" for k in range(204)]
+        changed = {20 * k + 10 for k in range(4 + i % 2)}
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join("new" + w if k in changed else w for k, w in enumerate(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, small_dir).collect()}
+    assert kept == {d for d in range(40) if d % 4 != 1}
+
+
 def test_pipeline_leaves_no_copies(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.tables import stored
+from seatcast.llm.tables import numbered, stored
 from seatcast.llm.words import WHITE_SPACE
 
 #: Characters in a block.
@@ -54,14 +54,16 @@ def _fingerprints(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored(described, "blocks"), seen.select("print")
 
 
-def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     row_column: str | None = None) -> DataFrame:
     """Group documents whose texts are equal once spaces and the control characters 9 to
     13 are deleted; null counts as empty.
 
     Returns one row per input row: the id, ``keep_id`` (id of the row that stays: the longest
     original text, then the smallest id), ``group_size``, ``kept`` and ``text_sha256`` of the text without
     white space. Of rows that also repeat the id, one is kept. Rows without an id lose to rows with one of
-    the same length. An empty table gives no rows; other columns are ignored.
+    the same length. An empty table gives no rows; other columns are ignored. A ``row_column`` of unique row
+    numbers comes out too.
 
     How it works: texts are cut into blocks of fixed size, and the distinct blocks are
     sorted into integer names. Then neighbouring names are paired and the distinct pairs
@@ -69,7 +71,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts, and only those, end with equal names after equally many steps. A block's text moves once, after
     each task has dropped its own repeats; all later steps handle fingerprints and integers.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+    row = F.col(row_column) if row_column else F.monotonically_increasing_id()
+    texts = docs.select(row.alias("row"), F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).cast("string").alias("text"))
     described, prints = _fingerprints(texts)
     names = _named(prints, "print")
@@ -95,15 +98,16 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     order = F.struct("n_chars", (-F.col("id")).alias("low"), (-F.col("row")).alias("first"))
     groups = named.groupBy("step", "name").agg(F.count("*").alias("group_size"), F.max(order).alias("best"))
     return (named.join(groups, ["step", "name"])
-            .select(F.col("id").alias(id_column), (-F.col("best.low")).alias("keep_id"), "group_size",
+            .select(*([F.col("row").alias(row_column)] if row_column else []), F.col("id").alias(id_column), (-F.col("best.low")).alias("keep_id"), "group_size",
                     (F.col("row") == -F.col("best.first")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts. Ids name documents: of rows that
-    repeat an id, one stays. Rows without an id stay, but for exact copies of each other."""
-    dropped = (exact_duplicates(docs, id_column, text_column).groupBy(F.col(id_column).alias("_dropped_id"))
-               .agg(F.max("kept").alias("_kept")).where("not _kept"))
-    rest = docs.join(dropped, docs[id_column] == dropped["_dropped_id"], "left_anti")
-    return (rest.withColumn("_nameless", F.when(F.col(id_column).isNull(), F.col(text_column)))
-            .dropDuplicates([id_column, "_nameless"]).drop("_nameless"))
+    """``docs`` with one row of each group of equal texts; rows that repeat an id with another text
+    are documents of their own. Rows without an id stay, but for exact copies of each other."""
+    rows = numbered(docs)
+    dropped = (exact_duplicates(rows, id_column, text_column, "_row")
+               .where(~F.col("kept") & F.col(id_column).isNotNull()).select("_row"))
+    nameless = rows.where(F.col(id_column).isNull()).select("_row", F.sha2(F.col(text_column).cast("binary"), 256).alias("print"))
+    again = nameless.select("_row").join(nameless.groupBy("print").agg(F.min("_row").alias("_row")), "_row", "left_anti")
+    return rows.join(dropped.union(again), "_row", "left_anti").select(*docs.columns)

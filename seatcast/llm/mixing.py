@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.llm.tables import stored
+from seatcast.llm.tables import numbered, stored
 from seatcast.llm.words import WORD_PATTERN
 
 #: Documents in one range of random keys, on average.
@@ -42,7 +42,8 @@ def source_targets(totals: DataFrame, source: str, share: float, most: float, we
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-                share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = (3, 1, 2), seed: int = 7) -> DataFrame:
+                share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = (3, 1, 2), seed: int = 7,
+                row_column: str | None = None) -> DataFrame:
     """Decide how many words the mix takes from every document.
 
     A document's ``size`` is its number of words, null texts having none. Sources in code point
@@ -54,14 +55,15 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
 
     Returns one row per input row: id, source, ``size``, ``source_size``, ``target`` and
     ``taken``. Rows without an id or with a repeated one are documents of their own. An
-    empty table gives no rows; other columns are ignored.
+    empty table gives no rows; other columns are ignored. A ``row_column`` of unique row numbers comes out too.
 
     How it works: texts are reduced to their sizes where they are read. Sources are cut into
     ranges of the random keys, of some 50,000 documents each; sums per range give each range
     its start, and running sums inside the ranges give each document its place.
     A source with a third of all rows is thus spread over many tasks.
     """
-    sized = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+    own = [row_column] if row_column else []
+    sized = docs.select(*own, F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                         word_count(F.col(text_column)).alias("size"))
     # Ties of the random keys are broken by id and size; rows equal in both are interchangeable.
     sized = stored(sized.withColumn("key", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 34)), "sizes")
@@ -83,7 +85,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
     return (placed.join(starts, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")))
             .withColumn("before", before)
-            .select(F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size",
+            .select(*own, F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size",
                     "target", taken.cast("long").alias("taken")))
 
 
@@ -91,10 +93,10 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
                     **options) -> DataFrame:
     """The rows of the mix: each document as often as ``mix_sources`` takes it, the last one
     of a source if at least half of it fits. Documents without words stay once, as they cost nothing.
-    Rows that repeat an id come as often as the first of them; rows without an id are left out."""
+    Rows without an id or with a repeated one are documents of their own."""
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(1)
-    chosen = (mix_sources(docs, id_column, source_column, text_column, **options)
-              .groupBy(F.col(id_column).alias("_mixed_id")).agg(F.max(copies).alias("_copies")).where("_copies > 0"))
+    rows = numbered(docs)
+    chosen = (mix_sources(rows, id_column, source_column, text_column, row_column="_row", **options)
+              .select("_row", copies.alias("_copies")).where("_copies > 0"))
     again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.join(chosen, docs[id_column] == chosen["_mixed_id"])
-            .select(*[docs[c] for c in docs.columns], again.alias("_copy")).drop("_copy"))
+    return rows.join(chosen, "_row").select(*docs.columns, again.alias("_copy")).drop("_copy")

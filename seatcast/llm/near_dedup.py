@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.components import EDGE, UnionFind, connected_components
-from seatcast.llm.tables import stored
+from seatcast.llm.tables import numbered, stored
 from seatcast.llm.words import mix, slices, word_hashes
 
 WORDS = 5
@@ -139,7 +139,7 @@ def _compare(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    percent: int = 85) -> DataFrame:
+                    percent: int = 85, row_column: str | None = None) -> DataFrame:
     """Group documents whose sets of five-word runs have a Jaccard similarity of
     ``percent`` hundredths or more, directly or through other documents.
 
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of its group) and ``kept`` (the row whose id is that one). A-Z count as a-z. Null and
     empty texts have no runs and are linked with nothing. A row without an id forms groups
     like any other; a group without ids has a null ``component_id``. Rows that repeat an id are rows of one group if
-    their texts are near duplicates. An empty table gives an empty result; other columns are ignored.
+    their texts are near duplicates. An empty table gives an empty result; other columns are ignored. A ``row_column`` of unique row numbers comes out too.
 
     How it works: rows with equal sets are one node. Nodes that share a band of their
     SuperMinHash signatures form a bucket. First every member is compared with its
@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Only buckets that still hold several groups are then compared in full, in blocks, and
     tasks return the links that join groups, never all pairs. Every link is confirmed on the full sets.
     """
-    slim = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+    row = F.col(row_column) if row_column else F.monotonically_increasing_id()
+    slim = docs.select(row.alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
     described = stored(slim.mapInArrow(_describe(band_rows(percent)), "row long, id long, n_shingles long, digest binary, bands array<long>"),
                        "signatures")
@@ -207,14 +208,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .otherwise(-1 - F.col("row"))))
     lowest = named.groupBy("group").agg(F.min("id").alias("component_id"))
     return (named.join(lowest, "group")
-            .select(F.col("id").alias(id_column), "n_shingles", "component_id",
+            .select(*([F.col("row").alias(row_column)] if row_column else []), F.col("id").alias(id_column), "n_shingles", "component_id",
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates. Rows that repeat an id
-    stay or go together; rows without an id stay."""
-    dropped = (near_duplicates(docs, id_column, text_column, percent).where("not kept")
-               .select(F.col(id_column).alias("_dropped_id")).distinct())
-    return docs.join(dropped, docs[id_column] == dropped["_dropped_id"], "left_anti")
+    """``docs`` with one document of each group of near duplicates. Each row is
+    judged by its own text, also if it repeats an id; near duplicates that share the kept id stay, and so do rows without an id."""
+    rows = numbered(docs)
+    dropped = (near_duplicates(rows, id_column, text_column, percent, "_row")
+               .where(~F.col("kept") & F.col(id_column).isNotNull()).select("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatcast.session import shared_dir
 from seatcast.sources.tables import table_path
@@ -26,5 +27,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str = "_row") -> DataFrame:
+    """``df`` with a unique number for each row, written so that a row keeps its number when tasks run again."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))

@@ -41,6 +41,12 @@ def test_settings_stay_in_range():
     assert all(50 <= s["n_estimators"] <= 4000 and 2 <= s["max_depth"] <= 12 and 0.01 <= s["learning_rate"] <= 1 for s in drawn)
 
 
+def test_second_trial_draws_from_the_full_ranges():
+    drawn = [draw_settings(random.Random(seed), 2) for seed in range(300)]
+    assert {s["max_depth"] for s in drawn} == set(range(2, 13))
+    assert min(s["n_estimators"] for s in drawn) < 60 and max(s["n_estimators"] for s in drawn) > 3500
+
+
 def test_work_past_its_deadline_is_cancelled(spark):
     slow = spark.range(8).repartition(8).select(F.expr("reflect('java.lang.Thread', 'sleep', 20000L)"))
     began = time.time()

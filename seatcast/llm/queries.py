@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import (embedding_dedup, exact_dedup, language, mixing, near_dedup, packing, quality,
-                          secret_scan, token_store, toxicity)
+from seatcast.llm import (embedding_dedup, exact_dedup, language, lexical_search, mixing, near_dedup, packing, quality,
+                          secret_scan, token_store, toxicity, whitening)
 from seatcast.llm.samples import labelled_sample
 from seatcast.llm.tables import new_path, read
 from seatcast.llm.words import fold
@@ -106,3 +106,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("found", lambda x: x["kind"] != "guess")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans(F.col("found")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened coordinates, fitted on all embeddings in steps of 1/64.
+
+    A row per vector and component, with the vector's exact squared distance from the mean (times
+    the squared number of vectors; null beyond a long). Entries of 2**30 or more count as unusable.
+    """
+    def step(x: Column) -> Column:
+        return F.when(F.abs(x.cast("double")) < 2.0 ** 30, F.floor(x.cast("double") * 64) + 1_000_000)
+
+    steps = read(spark, folder, "embeddings").select("vec_id", F.transform("embedding", step).alias("x"))
+    model = whitening.fit_whitening(steps, "x")
+    explained = (model.values / (model.trace or 1.0)).tolist()
+    away = F.zip_with("x", F.lit(model.sums.tolist()).cast("array<long>"), lambda x, total: F.lit(model.count) * x - total)
+    squares = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = steps.where(model.fits(F.col("x"))).select(
+        "vec_id", squares.alias("deviation"), F.posexplode(model.column(F.col("x"))).alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                       F.element_at(F.lit(explained).cast("array<double>"), F.col("place") + 1).alias("explained"),
+                       F.lit(model.identity_error(steps, "x")).alias("identity_error"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the item's words."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

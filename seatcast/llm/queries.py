@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import (embedding_dedup, exact_dedup, language, lexical_search, mixing, near_dedup, packing, quality,
-                          secret_scan, token_store, toxicity, whitening)
+from seatcast.llm import (embedding_dedup, exact_dedup, language, lexical_search, mixing, near_dedup, ngram_scoring,
+                          packing, quality, secret_scan, token_store, toxicity, whitening)
 from seatcast.llm.samples import labelled_sample
 from seatcast.llm.tables import new_path, read
 from seatcast.llm.words import fold
@@ -132,3 +132,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by the item's words."""
     return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def text_log_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under an n-gram model; a seventh of the documents is held out."""
+    scored = ngram_scoring.score_texts(read(spark, folder, "documents"), fold(F.col("doc_id"), 7) != 2)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         F.col("word_score").alias("base_score"), "score")

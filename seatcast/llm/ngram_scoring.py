@@ -24,7 +24,7 @@ from seatcast.llm.tables import stored
 from seatcast.llm.words import mix, slices, word_hashes
 
 #: Bytes of text in a block, and bytes of text whose n-grams one counting task takes.
-BLOCK_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 #: N-grams looked up at a time, few enough for a processor's cache.
 LOOKED_UP = 1 << 14
 #: Bits of an n-gram's hash beyond those that number all n-grams: one unseen n-gram in 2**13 passes for a seen one.

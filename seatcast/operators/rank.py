@@ -24,34 +24,49 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def global_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
-
-    The order must be total (end it with a unique key) for the rank to be reproducible.
-    The range-partitioned rows are checkpointed once, so the partition counts and the
-    row numbers come from the same materialised split.
-    """
+def _ordered_ranges(df: DataFrame, order: Sequence[str | Column], size: Column, offset: str,
+                    partitions: int | None) -> DataFrame:
+    """``df`` in sorted ranges, one per partition, with its range and place in it, and as ``offset`` the
+    sum of ``size`` over all ranges before. The ranges are checkpointed, so that sums and places come from the same
+    split; one sum per partition reaches the driver."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [col_of(c) for c in order]
-    n_parts = partitions or _partitions(df)
-    parts = (df.repartitionByRange(n_parts, *order_cols)
+    parts = (df.repartitionByRange(partitions or _partitions(df), *order_cols)
                .sortWithinPartitions(*order_cols)
                .withColumn(_PID, F.spark_partition_id())
                .withColumn(_MID, F.monotonically_increasing_id())
                .checkpoint(eager=True))
-    counts = sorted((r[0], r[1]) for r in parts.groupBy(_PID).count().collect())
+    sizes = sorted((r[0], r[1]) for r in parts.groupBy(_PID).agg(size).collect())
     offsets, running = [], 0
-    for pid, cnt in counts:
+    for pid, size_ in sizes:
         offsets.append((pid, running))
-        running += cnt
+        running += size_
     # One row per partition: a size bound set by the partition count, not the data.
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, _rank_offset long")
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {offset} long")
+    return parts.join(F.broadcast(offset_df), _PID)
+
+
+def global_rank(df: DataFrame, order: Sequence[str | Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order``.
+
+    The order must be total (end it with a unique key) for the rank to be reproducible.
+    """
     low_bits = F.col(_MID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (parts.join(F.broadcast(offset_df), _PID)
-                 .withColumn(name, F.col("_rank_offset") + low_bits + F.lit(1))
-                 .drop(_PID, _MID, "_rank_offset"))
+    return (_ordered_ranges(df, order, F.count(F.lit(1)), "_rank_offset", partitions)
+            .withColumn(name, F.col("_rank_offset") + low_bits + F.lit(1))
+            .drop(_PID, _MID, "_rank_offset"))
+
+
+def running_total(df: DataFrame, value: str, order: Sequence[str | Column], name: str = "total",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of the whole numbers in ``value`` up to and including each row in ``order``,
+    summed range by range, so no task sees more than one range."""
+    within = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_ordered_ranges(df, order, F.sum(value), "_total_offset", partitions)
+            .withColumn(name, F.col("_total_offset") + F.sum(value).over(within))
+            .drop(_PID, _MID, "_total_offset"))
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],

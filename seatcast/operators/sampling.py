@@ -13,6 +13,17 @@ from seatcast.operators.rank import running_total
 
 #: Groups up to which their totals are sent to every task instead of shuffling the draws by group.
 BROADCAST_GROUPS = 100_000
+#: Draws of one group that a row stands for until they are spread over the tasks.
+PIECE = 1000
+
+
+def numbered_draws(groups: DataFrame, n: int, draw: str = "draw") -> DataFrame:
+    """``n`` rows for each of the distinct ``groups``, numbered from 0 in ``draw``. They are spread over
+    tasks in pieces, so that a few groups with many draws keep all of them busy."""
+    tasks = groups.sparkSession.sparkContext.defaultParallelism
+    pieces = groups.distinct().withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(PIECE))))
+    last = F.least(F.col("_first") + PIECE, F.lit(n)) - 1
+    return pieces.repartition(tasks).withColumn(draw, F.explode(F.sequence(F.col("_first").cast("long"), last.cast("long")))).drop("_first")
 
 
 def weighted_draws(cells: DataFrame, group: Sequence[str], labels: Sequence[str], weight: str,
@@ -20,24 +31,12 @@ def weighted_draws(cells: DataFrame, group: Sequence[str], labels: Sequence[str]
     """Exactly ``n`` draws per group, each picking a cell with probability weight / total.
 
     Draw i of a group uses u = hash(seed, group, i), so the sample depends on nothing
-    but the seed and the draw number. Each group's cumulative distribution (one entry
-    per cell with positive weight) is attached to its draws by an equi-join on the
-    group, and the drawn cell is the first whose upper bound exceeds u.
+    but the seed and the draw number.
     """
     group, labels = list(group), list(labels)
-    positive = cells.filter(F.col(weight) > 0)
-    w = Window.partitionBy(*group).orderBy(*labels).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (positive.withColumn("_cum", F.sum(weight).over(w))
-                   .withColumn("_tot", F.sum(weight).over(Window.partitionBy(*group)))
-                   .withColumn("_hi", F.col("_cum") / F.col("_tot")))
-    cdf = cum.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("_hi", *labels))).alias("_cdf"))
-    draws = (cdf.select(*group, "_cdf", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(draw))
-                .withColumn(draw, F.col(draw).cast("long"))
-                .withColumn("_u", hash_uniform(seed, *group, draw)))
-    picked = F.coalesce(F.element_at(F.filter("_cdf", lambda x: x["_hi"] > F.col("_u")), 1),
-                        F.element_at("_cdf", -1))
-    return draws.select(*group, draw, picked.alias("_cell")).select(
-        *group, draw, *[F.col(f"_cell.{c}").alias(c) for c in labels])
+    positive = cells.filter(F.col(weight) > 0).select(*group, *labels, weight)
+    draws = numbered_draws(positive.select(*group), n, draw)
+    return draw_rows(draws, positive, group, weight, labels, hash_uniform(seed, *group, draw)).select(*group, draw, *labels)
 
 
 def draw_rows(draws: DataFrame, table: DataFrame, group: Sequence[str], weight: str, order: Sequence[str],

@@ -9,17 +9,19 @@ only step whose size grows with the data.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import period_weight
+from seatcast.operators.components import fit_components
+from seatcast.operators.rank import global_rank
 from seatcast.plans.national import POLL_MEASURES, poll_means, poll_period_conform
 from seatcast.plans.output import read_back, write_table
-from seatcast.plans.panel import (PERIODS, answer_shares, load_panel, past_targets, period_means,
-                                  recode_geography, seat_msoa_pairs)
+from seatcast.plans.panel import (PERIODS, SHARE_QUESTIONS, answer_counts, load_panel, means_of, past_targets, period_means,
+                                  recode_geography, seat_msoa_pairs, shares_of)
 from seatcast.session import ensure_checkpoint_dir
 from seatcast.sources.tables import COVARIATE_MEASURES, read_table
 
@@ -36,38 +38,34 @@ MEAN_FEATURES = ["age_num", "like_con", "like_lab", "like_ld", "left_right", "wt
 TRAIN_BEFORE = 2024
 
 
-def share_column(question: str, answer: str) -> str:
-    """A safe column name for one (question, answer) share."""
-    return "share__" + re.sub(r"[^0-9A-Za-z]+", "_", f"{question}__{answer}").strip("_")
-
-
-def share_columns(shares: DataFrame) -> list[tuple[str, str, str]]:
-    """(question, answer, column) for every answer seen. The questions are closed, so the
-    questionnaire bounds their number."""
-    pairs = sorted((q, a) for q, a in shares.select("question", "answer").distinct().collect())
-    out, used = [], set()
-    for q, a in pairs:
-        name = share_column(q, a)
-        while name in used:
-            name += "_"
-        used.add(name)
-        out.append((q, a, name))
-    return out
-
-
-def shares_and_levels(panel: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str]]]:
-    """Answer shares and their columns. The shares are checkpointed: listing the answers
-    and pivoting them read that small table instead of the panel."""
+def share_entries(counts: DataFrame, questions: Sequence[str] = SHARE_QUESTIONS) -> tuple[DataFrame, DataFrame]:
+    """Answer shares of each (seat, period) as ``found``, an array of places and shares, and the table of
+    answers, ``(place, question, answer)``. Answers are numbered where they lie, so questions may have any
+    number of them."""
+    asked = counts.filter(F.col("question").isin(list(questions)))
+    answers = global_rank(asked.filter(F.col("answer").isNotNull()).select("question", "answer").distinct(), ["question", "answer"], "place")
+    answers = answers.select((F.col("place") - 1).cast("int").alias("place"), "question", "answer").checkpoint(eager=True)
+    shares = shares_of(asked).join(answers, ["question", "answer"]).groupBy("pcon_code", "period").agg(
+        F.sort_array(F.collect_list(F.struct("place", "share"))).alias("found"))
+    rows = asked.select("pcon_code", "period").distinct().join(shares, ["pcon_code", "period"], "left")
+    none = F.array().cast("array<struct<place: int, share: double>>")
+    return rows.select("pcon_code", "period", F.coalesce("found", none).alias("found")), answers
+
+
+def share_vectors(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same shares as one sparse vector column, ``answer_shares``, for models."""
+    rows, answers = share_entries(counts)
+    size = answers.count()
+    # One row per seat and period, whatever the size of the panel.
+    sparse = F.udf(lambda found: Vectors.sparse(size, [tuple(x) for x in found]), VectorUDT())
+    return rows.select("pcon_code", "period", sparse("found").alias("answer_shares")), answers
+
+
+def panel_counts(panel: DataFrame) -> DataFrame:
+    """Counts of all answers and ages per seat and period, checkpointed: means and shares both
+    derive from this small table, so the panel is read and shuffled once for them."""
     ensure_checkpoint_dir(panel.sparkSession)
-    shares = answer_shares(panel).checkpoint(eager=True)
-    return shares, share_columns(shares)
-
-
-def pivot_shares(shares: DataFrame, levels: list[tuple[str, str, str]]) -> DataFrame:
-    """One column per (question, answer) share; the pivot runs on the aggregated shares."""
-    aggs = [F.max(F.when((F.col("question") == q) & (F.col("answer") == a), F.col("share"))).alias(c)
-            for q, a, c in levels]
-    return shares.groupBy("pcon_code", "period").agg(*aggs)
+    return answer_counts(panel, [*SHARE_QUESTIONS, "age"]).checkpoint(eager=True)
 
 
 def covariates_by_seat(spark: SparkSession, root: str) -> DataFrame:
@@ -116,24 +114,24 @@ def indicator_for_seats(spark: SparkSession, root: str, geography: DataFrame) ->
 
 def feature_table(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """(pcon_code, period) rows with every feature, targets and the new seat code, and
-    the ordered feature list."""
+    the ordered feature list. The answer shares are one vector column."""
     panel = load_panel(spark, root)
-    means = period_means(panel)
-    shares, levels = shares_and_levels(panel)
-    wide = pivot_shares(shares, levels)
+    counts = panel_counts(panel)
+    means = means_of(counts)
+    shares, _ = share_vectors(counts)
     polls = poll_means(poll_period_conform(spark, root)).select(
         "period", *[F.col(m).alias(f"poll_{m}") for m in POLL_MEASURES])
     geography = recode_geography(spark, root, seat_msoa_pairs(panel))
     covariates = covariates_by_seat(spark, root)
     indicator = indicator_for_seats(spark, root, geography).select("pcon_code", "period", "inactivity")
     targets = past_targets(spark, root).withColumnRenamed("ons_const_id", "pcon_code")
-    table = (means.join(wide, ["pcon_code", "period"], "left")
+    table = (means.join(shares, ["pcon_code", "period"])
                   .join(polls, "period", "left")
                   .join(geography.select("pcon_code", "pcon25cd", "lad22cd"), "pcon_code", "left")
                   .join(covariates, "pcon25cd", "left")
                   .join(indicator, ["pcon_code", "period"], "left")
                   .join(targets, ["pcon_code", "period"], "left"))
-    features = (MEAN_FEATURES + ["n_rows"] + [c for _, _, c in levels] + [f"poll_{m}" for m in POLL_MEASURES]
+    features = (MEAN_FEATURES + ["n_rows", "answer_shares"] + [f"poll_{m}" for m in POLL_MEASURES]
                 + COVARIATE_MEASURES + ["inactivity"])
     cols = ["pcon_code", "period", "pcon25cd", "lad22cd", *features, "con_target", "lab_target"]
     return table.select(*cols), features
@@ -148,51 +146,16 @@ def standardize(df: DataFrame, features: list[str], train: "F.Column") -> DataFr
                            for c in features})
 
 
-def principal_components(df: DataFrame, features: list[str], train: "F.Column", k: int = 10) -> DataFrame:
-    """pc1..pck of the features centred on the training means.
-
-    The covariance matrix is a distributed aggregate (MLlib's PCA fit); only the p x k
-    loadings come back. Each component is signed so its largest-magnitude loading is
-    positive; components beyond those available are 0.
-    """
-    from pyspark.ml.feature import PCA, VectorAssembler
-    filled = df.fillna(0.0, subset=features)
-    means = filled.filter(train).agg(*[F.avg(c).alias(c) for c in features]).first()
-    centred = filled.withColumns({c: F.col(c) - F.lit(float(means[c] or 0.0)) for c in features})
-    vec = VectorAssembler(inputCols=features, outputCol="_x", handleInvalid="keep").transform(centred)
-    n_comp = min(k, len(features))
-    model = PCA(k=n_comp, inputCol="_x", outputCol="_pc").fit(vec.filter(train))
-    loadings = model.pc.toArray().copy()
-    for j in range(loadings.shape[1]):
-        col = loadings[:, j]
-        if col[np.argmax(np.abs(col))] < 0:
-            loadings[:, j] = -col
-    out_cols = []
-    for j in range(k):
-        if j < loadings.shape[1]:
-            expr = None
-            for i, c in enumerate(features):
-                w = float(loadings[i, j])
-                if w == 0.0:
-                    continue
-                term = F.lit(w) * F.col(c)
-                expr = term if expr is None else expr + term
-            out_cols.append((expr if expr is not None else F.lit(0.0)).alias(f"pc{j + 1}"))
-        else:
-            out_cols.append(F.lit(0.0).alias(f"pc{j + 1}"))
-    return centred.select(*[c for c in df.columns if c not in features], *out_cols)
-
-
-def pca_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    panel = load_panel(spark, root)
-    means = period_means(panel).select("pcon_code", "period", *MEAN_FEATURES)
-    train = F.col("period") < TRAIN_BEFORE
-    z = standardize(means, MEAN_FEATURES, train)
-    shares, levels = shares_and_levels(panel)
-    wide = pivot_shares(shares, levels)
-    table = z.join(wide, ["pcon_code", "period"], "left")
-    features = MEAN_FEATURES + [c for _, _, c in levels]
-    return table, features
+def pca_rows(panel: DataFrame) -> tuple[DataFrame, int]:
+    """Standardised means and answer shares of every seat and period, as ``entries`` of one wide
+    table, and the number of its columns."""
+    counts = panel_counts(panel)
+    means = standardize(means_of(counts).select("pcon_code", "period", *MEAN_FEATURES), MEAN_FEATURES, F.col("period") < TRAIN_BEFORE)
+    shares, answers = share_entries(counts)
+    first = F.array(*[F.struct(F.lit(i).alias("place"), F.coalesce(c, F.lit(0.0)).alias("share")) for i, c in enumerate(MEAN_FEATURES)])
+    later = F.transform("found", lambda x: F.struct((x["place"] + len(MEAN_FEATURES)).alias("place"), x["share"].alias("share")))
+    return (means.join(shares, ["pcon_code", "period"]).select("pcon_code", "period", F.concat(first, later).alias("entries")),
+            len(MEAN_FEATURES) + answers.count())
 
 
 # ---------------------------------------------------------------------------------------
@@ -231,7 +194,11 @@ def feature_standardize(spark: SparkSession, root: str) -> DataFrame:
     return standardize(means, MEAN_FEATURES, F.col("period") < TRAIN_BEFORE)
 
 
-def feature_pca(spark: SparkSession, root: str) -> DataFrame:
-    table, features = pca_inputs(spark, root)
-    return principal_components(table, features, F.col("period") < TRAIN_BEFORE).select(
-        "pcon_code", "period", *[f"pc{i}" for i in range(1, 11)])
+def feature_pca(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each seat and period on the principal components of the past periods' features; components beyond
+    those available are 0."""
+    rows, width = pca_rows(load_panel(spark, root))
+    rows = rows.checkpoint(eager=True)
+    found = fit_components(rows.filter(F.col("period") < TRAIN_BEFORE), "entries", width, k).column(F.col("entries"))
+    return rows.select("pcon_code", "period", found.alias("pc")).select(
+        "pcon_code", "period", *[F.coalesce(F.get("pc", F.lit(i)), F.lit(0.0)).alias(f"pc{i + 1}") for i in range(k)])

@@ -10,7 +10,9 @@ large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import (age_number, blank_to_null, is_bad_time, left_right_number,
@@ -29,6 +31,8 @@ SHARE_QUESTIONS = ["generalElectionVote", "partyId", "likeCon", "likeLab", "like
 # Closed questions that respondent-level models take as indicators.
 ENCODED_QUESTIONS = ["country", "generalElectionVote", "gor", "likeCon", "likeLD", "likeLab", "p_edlevel", "p_socgrade",
                      "leftRight", "partyId", "turnoutUKGeneral"]
+# Columns that seat and period statistics read.
+ANSWER_COLUMNS = ["id", "wave", "age", "wt", *SHARE_QUESTIONS]
 PERIODS = [2015, 2017, 2019, 2024]
 PAST_PERIODS = [2015, 2017, 2019]
 
@@ -37,13 +41,16 @@ def load_panel(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "panel_waves")
 
 
-def distinct_by_respondent(panel: DataFrame) -> DataFrame:
-    """Exact repeats removed, rows hash-partitioned by respondent id.
+def distinct_by_respondent(panel: DataFrame, columns: Sequence[str] = ANSWER_COLUMNS) -> DataFrame:
+    """``columns`` of the panel's distinct rows, hash-partitioned by respondent id.
 
-    The partitioning satisfies every later per-respondent step, so the raw rows are
-    shuffled once.
+    Rows count as repeats if all columns agree. Those that nothing reads later, such as free text
+    and times, are compared by a hash of the row, so the shuffle carries narrow rows. The
+    partitioning satisfies every later per-respondent step.
     """
-    return panel.repartition("id").dropDuplicates()
+    # A hash passes over nulls, so which columns are null is hashed too.
+    row = F.xxhash64(*panel.columns, *[F.col(f"`{c}`").isNull() for c in panel.columns])
+    return panel.select(*columns, row.alias("_row_hash")).repartition("id").dropDuplicates().drop("_row_hash")
 
 
 def latest_interviews(rows: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def located_rows(panel: DataFrame) -> DataFrame:
     """Distinct panel rows with the respondent's imputed codes and the wave's period."""
     rows = distinct_by_respondent(panel)
     # Repeats cannot change a code's earliest wave, so the locations come from the four
-    # columns they need, not from the deduplicated full rows.
+    # columns they need, not from the deduplicated rows.
     locs = respondent_locations(panel.select("id", "wave", "pcon_code", "msoa11"))
     return rows.join(locs, "id").withColumn("period", wave_period("wave"))
 
@@ -91,24 +98,50 @@ def seat_period_rows(panel: DataFrame) -> DataFrame:
             .withColumn("pcon_code", F.col("pcon_code_imputed")))
 
 
-def answer_shares(panel: DataFrame, questions=SHARE_QUESTIONS) -> DataFrame:
-    """Share of each answer per (seat, period, question); null answers stay in the
-    denominator.
+def answer_counts(panel: DataFrame, questions: Sequence[str] = SHARE_QUESTIONS) -> DataFrame:
+    """Rows with each answer per (seat, period, question), null answers included, and the sum
+    and number of their survey weights.
 
-    Every row contributes one (question, answer) pair per question, null answers
-    included, so a question's counts sum to the seat-period's rows: the denominator is
-    a window over the already aggregated counts, never over the rows.
+    Every row contributes one (question, answer) pair per question. Counts are merged within a
+    task before they are shuffled, so a seat or answer that most rows share costs one row per task.
     """
-    rows = seat_period_rows(panel)
-    pairs = rows.select("pcon_code", "period", F.inline(F.array(*[
+    pairs = seat_period_rows(panel).select("pcon_code", "period", "wt", F.inline(F.array(*[
         F.struct(F.lit(q).alias("question"), F.col(q).cast("string").alias("answer")) for q in questions])))
-    counts = pairs.groupBy("pcon_code", "period", "question", "answer").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("pcon_code", "period", "question", "answer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("wt").alias("wt_sum"), F.count("wt").alias("wt_n"))
+
+
+def shares_of(counts: DataFrame) -> DataFrame:
+    """Share of each answer; null answers stay in the denominator, which is a window over the
+    aggregated counts, never over the rows."""
     total = F.sum("n").over(Window.partitionBy("pcon_code", "period", "question"))
     return (counts.withColumn("share", F.col("n") / total)
                   .filter(F.col("answer").isNotNull())
                   .select("pcon_code", "period", "question", "answer", "n", "share"))
 
 
+def means_of(counts: DataFrame) -> DataFrame:
+    """The same means as ``period_means``, from the counts of the answers that stand for numbers."""
+    def mean(question: str, number: Column) -> Column:
+        value = F.when(F.col("question") == question, number)
+        return F.try_divide(F.sum(value * F.col("n")), F.sum(F.when(value.isNotNull(), F.col("n"))))
+
+    one = F.col("question") == "age"
+    return counts.groupBy("pcon_code", "period").agg(
+        F.sum(F.when(one, F.col("n"))).alias("n_rows"),
+        mean("age", age_number("answer")).alias("age_num"),
+        mean("likeCon", scale_0_10("answer")).alias("like_con"),
+        mean("likeLab", scale_0_10("answer")).alias("like_lab"),
+        mean("likeLD", scale_0_10("answer")).alias("like_ld"),
+        mean("leftRight", left_right_number("answer")).alias("left_right"),
+        F.try_divide(F.sum(F.when(one, F.col("wt_sum"))), F.sum(F.when(one, F.col("wt_n")))).alias("wt"))
+
+
+def answer_shares(panel: DataFrame, questions: Sequence[str] = SHARE_QUESTIONS) -> DataFrame:
+    """Share of each answer per (seat, period, question)."""
+    return shares_of(answer_counts(panel, questions))
+
+
 def period_means(panel: DataFrame) -> DataFrame:
     """Unweighted means of the numeric answers per (seat, period)."""
     rows = seat_period_rows(panel)

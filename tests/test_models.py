@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
 import random
 import time
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import age_number, decimal_or_null
-from seatcast.models.trees import baseline_rmse, fit_shrunk_trees, fit_trees, rmse, shrinkage, step_size
+from seatcast.models import search
+from seatcast.models.trees import baseline_rmse, fit_shrunk_trees, fit_trees, rmse, shrinkage
 from seatcast.plans.forecast import draw_settings, within_deadline
+from seatcast.session import ensure_checkpoint_dir
 
 
 def test_trees_beat_the_mean_where_there_is_signal(spark):
@@ -25,7 +30,7 @@ def test_trees_beat_the_mean_where_there_is_signal(spark):
 def test_fast_learning_on_sampled_rows_stays_bounded(spark):
     draw = random.Random(4)
     df = spark.createDataFrame([(draw.random(), draw.random(), draw.random()) for _ in range(200)], "a double, b double, y double").coalesce(1).cache()
-    model = fit_trees(df, ["a", "b"], "y", params={"stepSize": step_size(0.9), "maxDepth": 2, "maxIter": 30, "subsamplingRate": 0.5})
+    model = fit_trees(df, ["a", "b"], "y", params={"stepSize": 0.45, "maxDepth": 2, "maxIter": 30, "subsamplingRate": 0.5})
     assert rmse(model.predict(df), "y") < 1
 
 
@@ -34,17 +39,62 @@ def test_useless_predictions_leave_the_mean(spark):
     assert shrinkage(held, "y", "w") == 0.0
 
 
-def test_settings_stay_in_range():
-    rng = random.Random(1)
-    drawn = [draw_settings(rng, trial) for trial in range(1, 121)]
-    assert drawn[0]["n_estimators"] == 50 and drawn[0]["max_depth"] == 2
-    assert all(50 <= s["n_estimators"] <= 4000 and 2 <= s["max_depth"] <= 12 and 0.01 <= s["learning_rate"] <= 1 for s in drawn)
-
-
-def test_second_trial_draws_from_the_full_ranges():
+def test_settings_come_from_the_full_ranges():
     drawn = [draw_settings(random.Random(seed), 2) for seed in range(300)]
+    assert all(0.01 <= s["learning_rate"] <= 1 and 0.1 <= min(s["subsample"], s["colsample"]) for s in drawn)
     assert {s["max_depth"] for s in drawn} == set(range(2, 13))
-    assert min(s["n_estimators"] for s in drawn) < 60 and max(s["n_estimators"] for s in drawn) > 3500
+    assert 50 <= min(s["n_estimators"] for s in drawn) < 60 and 3500 < max(s["n_estimators"] for s in drawn) <= 4000
+
+
+def _seats(n: int = 120) -> search.SmallTable:
+    """Made-up rows whose target rises in steps with two of six features."""
+    draw = np.random.default_rng(6)
+    x = draw.random((n, 6))
+    x[draw.random(n) < 0.1, 5] = np.nan
+    y = (x[:, 0] > 0.5) + 0.5 * (x[:, 1] > 0.3) + draw.normal(0, 0.05, n)
+    return search.SmallTable(search.binned(x), y, np.ones(n), np.arange(n) % 4)
+
+
+def test_first_split_is_the_best_of_all():
+    table = _seats()
+    rows, residual = np.arange(0, 120, 2), table.target - table.target.mean()
+    leaf = search.leaves(table.bins, residual, table.weight, rows, 1)
+
+    def error(side: np.ndarray) -> float:
+        return sum(((residual[rows][part] - residual[rows][part].mean()) ** 2).sum() for part in (side, ~side) if part.any())
+
+    options = [error(table.bins[rows, f] > cut) for f in range(6) for cut in range(search.BINS)]
+    assert error(leaf[rows] == 1) == pytest.approx(min(options))
+
+
+def test_a_fit_that_went_on_equals_one_that_never_stopped():
+    table = _seats()
+    settings = {"trial": 3, "learning_rate": 0.2, "max_depth": 3, "subsample": 0.7, "colsample": 0.8}
+    whole = table.grow(1, settings, table.start(1), range(60), 5)
+    part = table.grow(1, settings, table.grow(1, settings, table.start(1), range(25), 5), range(25, 60), 5)
+    assert np.array_equal(whole, part)
+    assert table.error(1, whole) < 0.5 * table.error(1, table.start(1))
+    changed = dataclasses.replace(table, target=np.where(table.fold == 1, 99.0, table.target))
+    assert np.array_equal(changed.grow(1, settings, changed.start(1), range(10), 5), table.grow(1, settings, table.start(1), range(10), 5))
+
+
+def test_weak_trials_stop_early_and_the_winner_is_complete(spark):
+    kept = []
+
+    def store(rows, name):
+        kept.append(rows.checkpoint())
+        return kept[-1]
+
+    ensure_checkpoint_dir(spark)
+    rng = random.Random(3)
+    trials = [{**draw_settings(rng, t), "n_estimators": 60 + 30 * t} for t in range(1, 10)]
+    found = search.Search(spark, _seats(), 4, 1, store, lambda work: work())
+    assert found.halve(trials) and found.best().done
+    assert len(found.trials) == 9 and all(len(t.errors) == 4 for t in found.trials.values())
+    assert sum(t.trees == search.FIRST_TREES for t in found.trials.values()) >= 5
+    assert kept[0].count() == 36 and kept[1].count() <= 12
+    stopped = search.Search(spark, _seats(), 4, 1, store, lambda work: None)
+    assert not stopped.halve(trials) and len(stopped.trials) == 9
 
 
 def test_work_past_its_deadline_is_cancelled(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatcast.llm.tables import numbered, stored
+from seatcast.llm.tables import numbered, stored, unused
 from seatcast.llm.words import WHITE_SPACE
 
 #: Characters in a block.
@@ -105,9 +105,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts; rows that repeat an id with another text
     are documents of their own. Rows without an id stay, but for exact copies of each other."""
-    rows = numbered(docs)
-    dropped = (exact_duplicates(rows, id_column, text_column, "_row")
-               .where(~F.col("kept") & F.col(id_column).isNotNull()).select("_row"))
-    nameless = rows.where(F.col(id_column).isNull()).select("_row", F.sha2(F.col(text_column).cast("binary"), 256).alias("print"))
-    again = nameless.select("_row").join(nameless.groupBy("print").agg(F.min("_row").alias("_row")), "_row", "left_anti")
-    return rows.join(dropped.union(again), "_row", "left_anti").select(*docs.columns)
+    row = unused(docs, "_row")
+    rows = numbered(docs, row)
+    dropped = (exact_duplicates(rows, id_column, text_column, row)
+               .where(~F.col("kept") & F.col(id_column).isNotNull()).select(row))
+    nameless = rows.where(F.col(id_column).isNull()).select(row, F.sha2(F.col(text_column).cast("binary"), 256).alias("print"))
+    again = nameless.select(row).join(nameless.groupBy("print").agg(F.min(row).alias(row)), row, "left_anti")
+    return rows.join(dropped.union(again), row, "left_anti").select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.llm.tables import numbered, stored
+from seatcast.llm.tables import numbered, stored, unused
 from seatcast.llm.words import WORD_PATTERN
 
 #: Documents in one range of random keys, on average.
@@ -95,8 +95,9 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source_column: s
     of a source if at least half of it fits. Documents without words stay once, as they cost nothing.
     Rows without an id or with a repeated one are documents of their own."""
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")).cast("int")).otherwise(1)
-    rows = numbered(docs)
-    chosen = (mix_sources(rows, id_column, source_column, text_column, row_column="_row", **options)
-              .select("_row", copies.alias("_copies")).where("_copies > 0"))
-    again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return rows.join(chosen, "_row").select(*docs.columns, again.alias("_copy")).drop("_copy")
+    row, times, copy = (unused(docs, name) for name in ("_row", "_times", "_copy"))
+    rows = numbered(docs, row)
+    chosen = (mix_sources(rows, id_column, source_column, text_column, row_column=row, **options)
+              .select(row, copies.alias(times)).where(F.col(times) > 0))
+    again = F.explode(F.sequence(F.lit(1), F.col(times)))
+    return rows.join(chosen, row).select(*docs.columns, again.alias(copy)).drop(copy)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.components import EDGE, UnionFind, connected_components
-from seatcast.llm.tables import numbered, stored
+from seatcast.llm.tables import numbered, stored, unused
 from seatcast.llm.words import mix, slices, word_hashes
 
 WORDS = 5
@@ -216,7 +216,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near duplicates. Each row is
     judged by its own text, also if it repeats an id; near duplicates that share the kept id stay, and so do rows without an id."""
-    rows = numbered(docs)
-    dropped = (near_duplicates(rows, id_column, text_column, percent, "_row")
-               .where(~F.col("kept") & F.col(id_column).isNotNull()).select("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    row = unused(docs, "_row")
+    rows = numbered(docs, row)
+    dropped = (near_duplicates(rows, id_column, text_column, percent, row)
+               .where(~F.col("kept") & F.col(id_column).isNotNull()).select(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

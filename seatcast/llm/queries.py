@@ -14,13 +14,13 @@ from seatcast.llm.words import fold
 
 #: Toxicity from which a document is rejected.
 TOXIC = 0.7
-#: Labelled documents that a classifier learns from, for each label, and their longest text in characters.
-SAMPLE, LANGUAGE_SAMPLE, LONGEST = 4000, 1000, 20_000
+#: Labelled documents that a classifier learns from, for each label.
+SAMPLE, LANGUAGE_SAMPLE = 4000, 1000
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int = SAMPLE) -> tuple[list[bytes], list]:
     own = labels.select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
-    table = labelled_sample(docs.select(F.col("doc_id").alias("id"), "text"), own, per_label, LONGEST)
+    table = labelled_sample(docs.select(F.col("doc_id").alias("id"), "text"), own, per_label)
     return [t.encode() for t in table["text"].to_pylist()], table["label"].to_pylist()
 
 

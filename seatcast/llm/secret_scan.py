@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -40,6 +42,10 @@ STEPS |= {pair for row, below in zip(ROWS[:3], ROWS[1:4], strict=True) for a, b
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d", re.ASCII)
 YEAR_BITS, DAY_BITS = log2(120), log2(120 * 366)
+#: Lengths of repeated units, other than single characters.
+UNITS = range(2, 9)
+#: Characters up to which a repeat or walk may also end early; longer ones are taken to their end.
+CUT_SHORT = 16
 #: What a guesser pays to try one more part.
 PART_BITS = 1.0
 
@@ -55,7 +61,8 @@ def guess_bits(value: str) -> float:
     cheapest way to cut it into common words, dates, repeats, keyboard walks and characters tried one by one.
 
     ``best[i]`` is the cheapest way to the first i characters, and each part that starts at i offers
-    its end a price. Repeats and walks are found by their length once, so the time grows with the value's length.
+    its end a price. The lengths of repeats and walks are counted once, from the end backwards, so the time grows
+    with the value's length.
     """
     low, size = value.lower(), len(value)
     best = [0.0] + [float("inf")] * size
@@ -65,9 +72,19 @@ def guess_bits(value: str) -> float:
         same[i] = same[i + 1] + 1 if low[i] == low[i + 1] else 1
         walk[i] = walk[i + 1] + 1 if (low[i], low[i + 1]) in STEPS else 1
 
+    again = {unit: [0] * (size + 1) for unit in UNITS}  # How far the characters from i on equal those a unit later.
+    for unit, run in again.items():
+        for i in range(size - unit - 1, -1, -1):
+            run[i] = run[i + 1] + 1 if low[i] == low[i + unit] else 0
+
     def offer(end: int, price: float) -> None:
         best[end] = min(best[end], price)
 
+    def lengths(most: int, unit: int, least: int) -> list[int]:
+        """Lengths of at least ``least`` whole units at which a part that could go on for ``most`` may end."""
+        most -= most % unit
+        return [*range(least * unit, min(most, CUT_SHORT + 1), unit), most] if most >= least * unit else []
+
     for i in range(size):
         here = best[i]
         offer(i + 1, here + _character_bits(value[i]) + (value[i].isupper() and 1))
@@ -75,18 +92,19 @@ def guess_bits(value: str) -> float:
         for n in range(4, min(LONGEST, size - i) + 1):
             if rank := RANKS.get(low[i:i + n]):
                 offer(i + n, here + log2(rank) + 1 + (value[i:i + n] != low[i:i + n]) * 2)
-        if same[i] >= 3:
-            offer(i + same[i], here + _character_bits(value[i]) + log2(same[i]))
-        if walk[i] >= 3:
-            offer(i + walk[i], here + log2(40) + log2(walk[i]) + 1)
+        for n in lengths(same[i], 1, 3):
+            offer(i + n, here + _character_bits(value[i]) + log2(n))
+        for n in lengths(walk[i], 1, 3):
+            offer(i + n, here + log2(40) + log2(n) + 1)
         if found := DATE.match(value, i):
             offer(found.end(), here + (YEAR_BITS if found.end() - i == 4 else DAY_BITS))
-        for unit in range(2, min(8, (size - i) // 2) + 1):  # Repeats of several characters.
-            times = 1
-            while low.startswith(low[i:i + unit], i + times * unit):
-                times += 1
-            if times > 1:
-                offer(i + times * unit, here + sum(map(_character_bits, value[i:i + unit])) + log2(times))
+        for unit, run in again.items() if same[i] < CUT_SHORT else ():
+            if run[i] >= unit:
+                price = here + sum(map(_character_bits, value[i:i + unit]))
+                for n in lengths(unit + run[i], unit, 2):
+                    offer(i + n, price + log2(n // unit))
+            if run[i] >= CUT_SHORT:
+                break  # Longer units that repeat here are multiples of this one and cost more.
     return best[size]
 
 
@@ -105,9 +123,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
               for m in pattern.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
         taken = sorted((start, end) for _, start, end, _ in found)
+        starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for a, b in taken) and (bits := guess_bits(m[1])) >= SECRET_BITS:
+            before = bisect_left(starts, end)
+            free = not before or reach[before - 1] <= start
+            if free and (bits := guess_bits(m[1])) >= SECRET_BITS:
                 found.append(("guess", start, end, bits))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -27,7 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, column: str = "_row") -> DataFrame:
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
     """``df`` with a unique number for each row, written so that a row keeps its number when tasks run again."""
     return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")
 

@@ -1,5 +1,4 @@
-"""Aggregations: shares of a group, exact interpolated quantiles, summaries and
-equal-width histograms."""
+"""Aggregations: shares of a group, summaries and equal-width histograms."""
 
 from __future__ import annotations
 
@@ -8,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.operators.rank import global_rank
+from seatcast.operators.quantiles import exact_quantiles
 
 
 def share_of_group(df: DataFrame, group: Sequence[str], value: str, total: str = "total",
@@ -19,31 +18,6 @@ def share_of_group(df: DataFrame, group: Sequence[str], value: str, total: str =
               .withColumn(share, F.try_divide(F.col(value).cast("double"), F.col(total).cast("double"))))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> dict[float, float | None]:
-    """Quantiles by linear interpolation between order statistics at p*(n-1), from 0.
-
-    Only the few ranked rows needed are brought back; the ranking itself is distributed.
-    """
-    values = df.select(value).filter(F.col(value).isNotNull())
-    n = values.count()
-    if n == 0:
-        return {p: None for p in probs}
-    needed = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo = int(pos)
-        hi = min(lo + 1, n - 1)
-        needed[p] = (pos, lo, hi)
-    ranks = sorted({r + 1 for _, lo, hi in needed.values() for r in (lo, hi)})
-    ranked = global_rank(values.withColumn("_tie", F.monotonically_increasing_id()), [value, "_tie"], "_q_rank")
-    got = dict(ranked.filter(F.col("_q_rank").isin(ranks)).select("_q_rank", value).collect())
-    result = {}
-    for p, (pos, lo, hi) in needed.items():
-        a, b = got[lo + 1], got[hi + 1]
-        result[p] = a + (pos - lo) * (b - a)
-    return result
-
-
 def describe(df: DataFrame, value: str) -> DataFrame:
     """count, mean, sample std (null below 2 values), min, interpolated quartiles, max."""
     spark = df.sparkSession

@@ -7,7 +7,7 @@ changes type.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,23 +128,31 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line that isn't blank of every file under ``path``, by the file's path. Lines keep their order within a
+    file's first block, so one aggregation over all files finds them."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"), "value")
+    found = lines.filter(F.trim("value") != "").groupBy("file").agg(F.min_by("value", F.struct("start", "place")).alias("line"))
+    return {r["file"]: r["line"].lstrip("\ufeff") for r in found.collect()}
+
+
 def read_mixed_csv(spark: SparkSession, path: str, file_column: str = "file_name") -> DataFrame:
     """CSV files with differing headers as one table of text columns.
 
     Columns are matched by name, not by place. A file without a column has null there; of a
     name that a header repeats, the first column counts. Quoted fields may hold commas, quotes and line breaks, and a
-    quoted empty field is '' where a bare one is null. The header of each file is read by a short job of its own; files
+    quoted empty field is '' where a bare one is null. One scan finds the headers of all files, and files
     with the same header are then scanned together. ``file_column`` holds the file's name.
     """
     def reader(header: bool):
         # No text equals this null marker, so only bare empty fields are null.
         return spark.read.options(header=header, multiLine=True, quote='"', escape='"', nullValue="\0", emptyValue="")
 
-    files = [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        headers = pool.map(lambda f: tuple(reader(False).csv(f).head() or ()), sorted(files))
     alike: dict[tuple, list[str]] = {}
-    for file, header in zip(sorted(files), headers, strict=True):
+    for file, line in sorted(first_lines(spark, path).items()):
+        # A quoted name that goes on in the next line leaves a quote open; such a header is read by itself.
+        header = tuple(name or None for name in next(csv.reader([line]))) if line.count('"') % 2 == 0 else tuple(reader(False).csv(file).head() or ())
         alike.setdefault(header, []).append(file)
     parts = []
     for header, own in alike.items():

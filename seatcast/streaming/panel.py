@@ -6,15 +6,15 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatcast.functions.scalar import wave_period
-from seatcast.plans.panel import SHARE_QUESTIONS
+from seatcast.plans.panel import SHARE_QUESTIONS, shares_of
 from seatcast.session import work_path
-from seatcast.sources.committed import path_exists
 from seatcast.sources.tables import PANEL_WAVES, table_path
+from seatcast.streaming.merged import MergedChanges
 from seatcast.streaming.source import parquet_stream, run_available
 
 CHANGE_COLUMNS = ["pcon_code", "change", "period", *SHARE_QUESTIONS]
@@ -49,30 +49,23 @@ def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame([r for r in rows if r[0] is not None], columns=CHANGE_COLUMNS)
 
 
-def shares_from_counts(counts: DataFrame) -> DataFrame:
-    summed = counts.groupBy("pcon_code", "period", "question", "answer").agg(F.sum("n").alias("n")).filter("n > 0")
-    total = F.sum("n").over(Window.partitionBy("pcon_code", "period", "question"))
-    return (summed.withColumn("share", F.col("n") / total).filter(F.col("answer").isNotNull())
-                  .select("pcon_code", "period", "question", "answer", "n", "share"))
-
-
 def panel_shares_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep seat answer shares current as interviews arrive, late ones included.
 
     Each respondent's few relevant answers are kept as state, so a batch costs what its own
     respondents cost, however long the history is. It yields changes of the answer counts, which are summed
-    and written to the batch's own folder; a batch that runs again overwrites it. The shares
-    are summed from these small tables. Exact repeats, also across batches, count once.
+    and merged into those of earlier batches now and then; a batch that runs again replaces its own. The shares
+    come from these small tables. Exact repeats, also across batches, count once.
     Large panels need a state store that keeps its state on disk
     (``spark.sql.streaming.stateStore.providerClass``).
     """
-    counts = f"{work}/count_changes"
+    key = ["pcon_code", "period", "question", "answer"]
+    counts = MergedChanges(spark, f"{work}/answer_counts", key, "n")
 
     def write_counts(changes: DataFrame, batch_id: int) -> None:
         pairs = changes.select("pcon_code", "period", "change", F.inline(F.array(*[
             F.struct(F.lit(q).alias("question"), F.col(q).alias("answer")) for q in SHARE_QUESTIONS])))
-        (pairs.groupBy("pcon_code", "period", "question", "answer").agg(F.sum("change").alias("n")).filter("n <> 0")
-              .write.mode("overwrite").parquet(f"{counts}/batch={batch_id}"))
+        counts.write(pairs.groupBy(*key).agg(F.sum("change").alias("n")).filter("n <> 0"), batch_id)
 
     rows = parquet_stream(spark, source, PANEL_WAVES, max_files_per_trigger)
     # Equal rows have equal marks; the rows' full text stays out of the state.
@@ -81,9 +74,9 @@ def panel_shares_stream(spark: SparkSession, source: str, work: str, max_files_p
         "id", "wave", "pcon_code", mark.alias("mark"), F.coalesce(wave_period("wave"), F.lit(0)).alias("period"), *SHARE_QUESTIONS)
     changes = slim.groupBy("id").applyInPandasWithState(_changes, CHANGES, "answers string", "update", GroupStateTimeout.NoTimeout)
     run_available(changes.writeStream.outputMode("update").foreachBatch(write_counts), f"{work}/checkpoint")
-    if not path_exists(spark, counts):
+    if (summed := counts.read()) is None:
         return spark.createDataFrame([], "pcon_code string, period int, question string, answer string, n bigint, share double")
-    return shares_from_counts(spark.read.parquet(counts))
+    return shares_of(summed)
 
 
 def panel_stream_seat_shares(spark: SparkSession, root: str) -> DataFrame:

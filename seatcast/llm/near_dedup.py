@@ -104,10 +104,19 @@ def _describe(rows: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set with its text's key; a task yields repeats of a set under one key once."""
+    seen = set()
     for batch, texts in slices(batches):
         sets = [shingle_set(t) for t in texts]
-        yield pa.record_batch({"id": batch.column(1), "digest": _digests(sets), "shingles": _lists(
-            np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
+        digests, keys, new = _digests(sets), batch.column(0), []
+        for i, own in enumerate(zip(keys.to_pylist(), digests.to_pylist(), strict=True)):
+            if own not in seen:
+                seen.add(own)
+                new.append(i)
+        if new:
+            sets = [sets[i] for i in new]
+            yield pa.record_batch({"key": keys.take(pa.array(new)), "digest": digests.take(pa.array(new)), "shingles": _lists(
+                np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
 
 
 def _links_within(sets: list[np.ndarray], nodes: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
@@ -162,7 +171,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        "signatures")
     nodes = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "nodes")
     firsts = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    slot = F.pmod(F.xxhash64("id", "digest"), F.lit(FILTER)).cast("int").alias("slot")
+    # A second scan finds a document again by its row number if it has a lasting one, else by its id.
+    key = "row" if row_column else "id"
+    slot = F.pmod(F.xxhash64(key, "digest"), F.lit(FILTER)).cast("int").alias("slot")
     members = firsts.select("row", slot, "n_shingles", F.explode("bands").alias("bucket"))
     buckets = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("row").alias("first"),
                                              F.sum(F.shiftrightunsigned(F.xxhash64("row"), 24)).alias("who"))
@@ -174,9 +185,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # The full sets are made again for members only. The filter has a fixed number of slots,
     # so it can go to every task; what passes it by chance is dropped by the join.
     wanted = F.broadcast(members.select("slot").distinct())
-    sets = (slim.mapInArrow(_sets, "id long, digest binary, shingles array<long>")
-            .join(wanted, slot == F.col("slot"), "left_semi").withColumnRenamed("id", "own")
-            .join(firsts.select("row", "id", "digest"), "digest").where("own <=> id").select("row", "shingles"))
+    sets = (slim.select(key, "text").mapInArrow(_sets, "key long, digest binary, shingles array<long>")
+            .join(wanted, F.pmod(F.xxhash64("key", "digest"), F.lit(FILTER)) == F.col("slot"), "left_semi")
+            .join(firsts.select("row", F.col(key).alias("own"), "digest"), "digest").where("key <=> own").select("row", "shingles"))
+    repeats = described.groupBy(key, "digest").agg(F.count("*").alias("rows")).where("rows > 1")
+    if not row_column and not repeats.isEmpty():
+        sets = sets.dropDuplicates(["row"])  # Several tasks met the same id and set.
     sets = stored(sets, "shingles")
     sizes = members.where("row = first").select("first", F.col("n_shingles").alias("first_size")).distinct()
     pairs = (members.where("row <> first").select("row", "first", "n_shingles").distinct().join(sizes, "first")

@@ -2,9 +2,10 @@
 
 A store is a folder with ``shards`` and ``manifest``. A shard file holds the documents of
 one range of keys: their ids in ascending key order as little-endian unsigned 16-bit
-integers, then the index, then a closing line feed. The index has a fingerprint, an offset
-and a number of ids at each key's slot, and the sorted keys for reading everything.
-The last 17 bytes before the line feed locate it. The manifest has a row per shard.
+integers, then the index, then a closing line feed. The index has a fingerprint, the first
+document and the number of documents at each key's slot, and the sorted keys for reading everything.
+Documents without a key come first. A tail of fixed size before the line feed locates the index. The
+manifest has a row per shard.
 
 Both are written and read by Spark's own readers and writers, so a store can lie in any
 file system of the cluster, and lost tasks leave nothing behind.
@@ -28,8 +29,8 @@ END = 1
 GAMMA = 2
 #: Bytes of text in a shard.
 SHARD_BYTES = 16 << 20
-#: The payload's length, the number of keys and the number of levels.
-TAIL = "<QQB"
+#: The payload's length, the numbers of documents, of those without a key and of distinct keys, and the number of levels.
+TAIL = "<QQQQB"
 MANIFEST = "file string, first_key long, last_key long, n_docs long, n_tokens long"
 _LEVEL = 0x9E3779B97F4A7C15
 
@@ -80,29 +81,40 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """One shard's payload and index; ``find`` takes constant time per key."""
+    """One shard's payload and index; ``find`` takes constant time per key.
 
-    def __init__(self, keys: np.ndarray, sizes: np.ndarray, payload: bytes, function: PerfectHash,
-                 prints: np.ndarray, rank: np.ndarray) -> None:
-        self.keys, self.sizes, self.payload = keys, sizes, payload
-        self.function, self.prints, self.rank = function, prints, rank
+    ``keys`` and ``sizes`` describe the documents in order, the first ``keyless`` of them without a key. The
+    documents of a key lie side by side: ``first`` and ``copies`` tell where, at the key's slot.
+    """
+
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, keyless: int, payload: bytes, function: PerfectHash,
+                 prints: np.ndarray, first: np.ndarray, copies: np.ndarray) -> None:
+        self.keys, self.sizes, self.keyless, self.payload = keys, sizes, keyless, payload
+        self.function, self.prints, self.first, self.copies = function, prints, first, copies
         self.starts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
     @classmethod
-    def build(cls, keys: list[int], payloads: list[bytes]) -> Shard:
-        own = np.array(keys, np.int64)
-        function = PerfectHash.build(own.view(np.uint64))
-        rank = np.argsort(function.slots(own.view(np.uint64)))
+    def build(cls, keys: list[int | None], payloads: list[bytes]) -> Shard:
+        """A shard of documents in ascending order of their keys, those without one first."""
+        keyless = keys.count(None)
+        own = np.array([0] * keyless + keys[keyless:], np.int64)
+        distinct, first, copies = np.unique(own[keyless:], return_index=True, return_counts=True)
+        function = PerfectHash.build(distinct.view(np.uint64))
+        order = np.argsort(function.slots(distinct.view(np.uint64)))
         sizes = np.array([len(p) // 2 for p in payloads], np.int64)
-        return cls(own, sizes, b"".join(payloads), function, fingerprints(own.view(np.uint64))[rank], rank)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's document number in the shard, -1 for a key whose fingerprint differs.
-        An absent key passes for a present one once in four billion times."""
-        keys = keys.astype(np.int64).view(np.uint64)
-        slots = self.function.slots(keys)
-        known = (slots >= 0) & (self.prints[slots] == fingerprints(keys))
-        return np.where(known, self.rank[slots].astype(np.int64), -1)
+        return cls(own, sizes, keyless, b"".join(payloads), function, fingerprints(distinct.view(np.uint64))[order],
+                   first[order] + keyless, copies[order])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``keys`` and the number in the shard of each document that has one of them. A key
+        whose fingerprint differs has none; an absent key passes for a present one once in four billion times."""
+        hashes = keys.astype(np.int64).view(np.uint64)
+        slots = self.function.slots(hashes)
+        place = np.flatnonzero(slots >= 0)
+        place = place[self.prints[slots[place]] == fingerprints(hashes[place])]
+        copies = self.copies[slots[place]].astype(np.int64)
+        within = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        return np.repeat(place, copies), np.repeat(self.first[slots[place]].astype(np.int64), copies) + within
 
     def ids(self, number: int) -> np.ndarray:
         return np.frombuffer(self.payload, "<u2", self.sizes[number], 2 * self.starts[number])
@@ -110,14 +122,14 @@ class Shard:
     def to_bytes(self) -> bytes:
         levels = self.function.levels
         bits = [np.packbits(x).tobytes() for x in levels]
-        index = b"".join([self.keys.astype("<i8").tobytes(), self.sizes.astype("<i8").tobytes(),
-                          self.prints.astype("<u4").tobytes(), self.rank.astype("<u4").tobytes(),
+        index = b"".join([self.keys.astype("<i8").tobytes(), self.sizes.astype("<i8").tobytes(), self.prints.astype("<u4").tobytes(),
+                          self.first.astype("<u4").tobytes(), self.copies.astype("<u4").tobytes(),
                           np.array([len(x) for x in levels], "<i8").tobytes(), *bits])
-        return self.payload + index + struct.pack(TAIL, len(self.payload), len(self.keys), len(levels))
+        return self.payload + index + struct.pack(TAIL, len(self.payload), len(self.keys), self.keyless, len(self.prints), len(levels))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Shard:
-        end, count, depth = struct.unpack_from(TAIL, data, len(data) - struct.calcsize(TAIL) - 1)
+        end, count, keyless, distinct, depth = struct.unpack_from(TAIL, data, len(data) - struct.calcsize(TAIL) - 1)
         at = end
 
         def take(kind: str, n: int) -> np.ndarray:
@@ -126,9 +138,10 @@ class Shard:
             at += part.nbytes
             return part
 
-        keys, sizes, prints, rank = take("<i8", count), take("<i8", count), take("<u4", count), take("<u4", count)
+        keys, sizes = take("<i8", count), take("<i8", count)
+        prints, first, copies = (take("<u4", distinct) for _ in range(3))
         levels = [np.unpackbits(take("u1", (n + 7) // 8), count=n).astype(bool) for n in take("<i8", depth).tolist()]
-        return cls(keys, sizes, data[:end], PerfectHash(levels), prints, rank)
+        return cls(keys, sizes, keyless, data[:end], PerfectHash(levels), prints, first, copies)
 
 
 def _write_shard(path: str):
@@ -136,17 +149,16 @@ def _write_shard(path: str):
         encoder, keys, payloads = word_encoder(path), [], []
         for batch, texts in slices(batches):
             for key, text in zip(batch.column(0).to_pylist(), texts, strict=True):
-                if not keys or key != keys[-1]:
-                    keys.append(key)
-                    payloads.append(np.append(encoder.encode(text), np.uint16(END)).astype("<u2").tobytes())
+                keys.append(key)
+                payloads.append(np.append(encoder.encode(text), np.uint16(END)).astype("<u2").tobytes())
         if keys:
             yield pa.record_batch({"shard": pa.array([Shard.build(keys, payloads).to_bytes()], pa.binary())})
     return run
 
 
-def _shards(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, content)`` of the shard files, one at a time in each task."""
-    return (spark.read.format("binaryFile").load(f"{path}/shards").where("length > 1")
+def _shards(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(file, content)`` of shard files or of a folder of them, one at a time in each task."""
+    return (spark.read.format("binaryFile").load(list(paths)).where("length > 1")
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content"))
 
 
@@ -158,8 +170,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, shard in _read(batches):
-        yield pa.RecordBatch.from_pylist([{"file": file, "first_key": int(shard.keys[0]), "last_key": int(shard.keys[-1]),
-                                           "n_docs": len(shard.keys), "n_tokens": int(shard.starts[-1])}])
+        keyed = shard.keys[shard.keyless:]
+        yield pa.record_batch({"file": pa.array([file]), "first_key": pa.array(keyed[:1].tolist() or [None], pa.int64()),
+                               "last_key": pa.array(keyed[-1:].tolist() or [None], pa.int64()),
+                               "n_docs": pa.array([len(shard.keys)]), "n_tokens": pa.array([int(shard.starts[-1])])})
 
 
 def write_store(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -167,34 +181,42 @@ def write_store(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
     """Encode every whole text, close it with the end id 1, and write a store to ``path``,
     which must not exist yet.
 
-    Null and empty texts are their end id alone. Rows without a key are left out. Of rows
-    that repeat a key one stays, the first by text. An empty table gives an empty store;
-    other columns are ignored. A shard covers a range of keys with about ``shard_bytes`` of text
-    and is built and read in one piece.
+    Null and empty texts are their end id alone. Every row is stored: those without a key come first, and those
+    that share a key lie side by side, in an order that follows from their texts. An empty table gives an empty
+    store; other columns are ignored. A shard covers a range of keys with about ``shard_bytes`` of text
+    and is built and read in one piece; rows that share a key may fill several.
     """
     spark = docs.sparkSession
     slim = (docs.select(F.col(id_column).cast("long").alias("key"), F.col(text_column).cast("string").alias("text"))
-            .where("key is not null"))
+            .withColumn("print", F.xxhash64("text")))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = slim.repartitionByRange(1 + size // shard_bytes, "key").sortWithinPartitions("key", "text")
+    ranges = (slim.repartitionByRange(1 + size // shard_bytes, "key", "print")
+              .sortWithinPartitions("key", "print", "text").select("key", "text"))
     # Spark's text writer puts out a string's bytes as they are, followed by a line feed.
     (ranges.mapInArrow(_write_shard(tokenizer_path(tokenizer)), "shard binary")
      .select(F.col("shard").cast("string")).write.text(f"{path}/shards"))
-    manifest = _shards(spark, path).mapInArrow(_summarise, MANIFEST)
-    before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
+    manifest = _shards(spark, f"{path}/shards").mapInArrow(_summarise, MANIFEST)
+    # File names start with the number of the range, with more digits from 100,000 on.
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shard.
     manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).write.parquet(f"{path}/manifest")
 
 
 def _everything(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, shard in _read(batches):
-        for at in range(0, len(shard.keys), 1024):
-            keys = shard.keys[at:at + 1024]
-            found = shard.find(keys)
-            yield pa.record_batch({
-                "file": pa.array([file] * len(keys), pa.string()), "key": pa.array(keys),
-                "before": pa.array(shard.starts[found]), "n_tokens": pa.array(shard.sizes[found]),
-                "ids": pa.array([shard.ids(n).astype("<u4").tobytes() for n in found], pa.binary())})
+        distinct = np.unique(shard.keys[shard.keyless:])
+        parts = [(None, np.arange(shard.keyless))]
+        for at in range(0, len(distinct), 1024):
+            place, numbers = shard.find(distinct[at:at + 1024])
+            parts.append((distinct[at + place], numbers))
+        for keys, numbers in parts:
+            for at in range(0, len(numbers), 1024):
+                found = numbers[at:at + 1024]
+                yield pa.record_batch({
+                    "file": pa.array([file] * len(found), pa.string()),
+                    "key": pa.nulls(len(found), pa.int64()) if keys is None else pa.array(keys[at:at + 1024]),
+                    "before": pa.array(shard.starts[found]), "n_tokens": pa.array(shard.sizes[found]),
+                    "ids": pa.array([shard.ids(n).astype("<u4").tobytes() for n in found], pa.binary())})
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -202,22 +224,23 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     (ids of all documents before it), ``n_tokens`` and ``ids``, little-endian unsigned
     32-bit integers."""
     manifest = spark.read.parquet(f"{path}/manifest").select("file", F.col("start").alias("shard_start"))
-    rows = _shards(spark, path).mapInArrow(_everything, "file string, key long, before long, n_tokens long, ids binary")
+    rows = _shards(spark, f"{path}/shards").mapInArrow(_everything, "file string, key long, before long, n_tokens long, ids binary")
     return rows.join(manifest, "file").select("key", (F.col("shard_start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def look_up(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
-    """``(key, ids)`` of the documents with the given keys; absent keys give no row. Only
-    the shards whose key range holds one of them are opened."""
-    wanted = np.unique(np.array(keys, np.int64))
-    holds = F.exists(F.lit(wanted.tolist()), lambda k: k.between(F.col("first_key"), F.col("last_key")))
-    manifest = spark.read.parquet(f"{path}/manifest").where(holds)
+    """``(key, ids)`` of the documents with the given keys, one row for each document; absent keys give
+    none. Only the shards whose key range holds one of them are read."""
+    wanted, schema = np.unique(np.array(keys, np.int64)), "key long, ids binary"
+    holds = F.exists(F.lit(wanted.tolist()).cast("array<long>"), lambda k: k.between(F.col("first_key"), F.col("last_key")))
+    files = [r["file"] for r in spark.read.parquet(f"{path}/manifest").where(holds).select("file").collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in _read(batches):
-            found = shard.find(wanted)
-            hits = found >= 0
-            yield pa.record_batch({"key": pa.array(wanted[hits]),
-                                   "ids": pa.array([shard.ids(n).astype("<u4").tobytes() for n in found[hits]], pa.binary())})
+            place, numbers = shard.find(wanted)
+            yield pa.record_batch({"key": pa.array(wanted[place]),
+                                   "ids": pa.array([shard.ids(n).astype("<u4").tobytes() for n in numbers], pa.binary())})
 
-    return _shards(spark, path).join(manifest, "file", "left_semi").mapInArrow(run, "key long, ids binary")
+    return _shards(spark, *(f"{path}/shards/{file}" for file in files)).mapInArrow(run, schema)

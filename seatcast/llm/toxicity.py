@@ -19,6 +19,8 @@ LETTERS = re.compile(rb"[a-z\x80-\xff]+")
 STEMS = (4, 5)
 TERMS, FACTORS = 2048, 4
 STEPS = 1000
+#: Standard errors from which two terms count as interacting; millions of pairs are tried.
+PAIR_ERRORS = 7
 
 
 def _terms(word: bytes) -> list[int]:
@@ -66,20 +68,56 @@ class ToxicityModel:
         return F.arrow_udf(run, "double")(text.cast("string"))
 
 
+def _distance(inside: np.ndarray, outside: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Standard errors between a term's share of ``n`` toxic documents and of ``m`` others."""
+    n, m = np.maximum(n, 1), np.maximum(m, 1)
+    share = (inside + outside) / (n + m)
+    return np.abs(inside / n - outside / m) / np.sqrt(np.maximum(share * (1 - share), 0) * (1 / n + 1 / m) + 1e-12)
+
+
+def _presence(bags: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """A row per document and a column per chosen term: 1 where the document holds it."""
+    present = np.zeros((len(bags), len(chosen)), np.float32)
+    order = np.argsort(chosen)
+    for i, bag in enumerate(bags):
+        present[i, order[np.isin(chosen[order], bag)]] = 1
+    return present
+
+
+def interacting_terms(bags: list[np.ndarray], toxic: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Those of the ``common`` terms that tell something about the label together: among the documents that
+    hold one of them, the other's share differs by label by over ``PAIR_ERRORS`` standard errors. The strongest come first."""
+    present = _presence(bags, common)
+    inside, outside = (part.T @ part for part in (present[toxic], present[~toxic]))
+    n, m = np.diag(inside)[:, None], np.diag(outside)[:, None]
+    distance = _distance(inside, outside, n, m)
+    both = inside + outside
+    # Shares of few documents are far from normal.
+    distance[(np.minimum(n, m) < 10) | (np.minimum(both, n + m - both) < 10)] = 0
+    strength = np.maximum(distance.max(0, initial=0), distance.max(1, initial=0))
+    order = np.argsort(-strength, kind="stable")
+    return common[order[strength[order] > PAIR_ERRORS]]
+
+
 def choose_terms(bags: list[np.ndarray], toxic: np.ndarray, limit: int = TERMS) -> np.ndarray:
-    """The terms whose presence tells most about the label: those that at least five
-    documents hold and whose share among toxic documents differs from the others' by over five
-    standard errors, the strongest first."""
+    """The terms that tell most about the label, alone or together.
+
+    Alone: at least five documents hold the term, and its share among toxic documents differs from the others' by
+    over five standard errors. Together: ``interacting_terms`` among the ``limit`` most frequent terms, which take up
+    to a quarter of the places. A word that is harmless by itself thus takes part if another one turns its meaning.
+    """
     terms, number = np.unique(np.concatenate(bags), return_inverse=True)
     owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     inside = np.bincount(number[toxic[owner]], minlength=len(terms))
     outside = np.bincount(number, minlength=len(terms)) - inside
-    n, m = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-    share = (inside + outside) / (n + m)
-    distance = np.abs(inside / n - outside / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+    distance = _distance(inside, outside, toxic.sum(), (~toxic).sum())
     distance[inside + outside < 5] = 0
     order = np.argsort(-distance, kind="stable")[:limit]
-    return terms[order[distance[order] > 5]]
+    alone = terms[order[distance[order] > 5]]
+    common = terms[np.argsort(-(inside + outside), kind="stable")[:limit]]
+    paired = interacting_terms(bags, toxic, common)
+    paired = paired[~np.isin(paired, alone)][:limit // 4]
+    return np.concatenate([alone[:limit - len(paired)], paired])
 
 
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray, share: float | None = None, seed: int = 9) -> ToxicityModel:
@@ -96,10 +134,7 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, share: float | None = No
     bags = [np.unique(np.array([t for w in words_of(x) for t in _terms(w)], np.int64)) for x in texts]
     chosen = choose_terms(bags, toxic)
     model = ToxicityModel({int(t): i for i, t in enumerate(chosen)}, prior, np.zeros(len(chosen)), np.zeros((len(chosen), FACTORS)))
-    present = np.zeros((len(texts), len(chosen)), np.float32)
-    order = np.argsort(chosen)
-    for i, bag in enumerate(bags):
-        present[i, order[np.isin(chosen[order], bag)]] = 1
+    present = _presence(bags, chosen)
     importance = np.where(toxic, share / toxic.mean(), (1 - share) / max((~toxic).mean(), 1e-9))
     draw = np.random.default_rng(seed)
     values = [np.array([prior]), np.zeros(len(chosen)), draw.normal(0, 0.05, (len(chosen), FACTORS))]

@@ -23,24 +23,31 @@ NEAR = 80
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the rejection threshold. The model learns from
-    all labelled documents of the folder."""
+    a sample of the folder's labelled documents. Null and empty texts hold no terms, so they
+    score the corpus's share of toxic documents and stay; without labels everything does."""
     model = queries.toxicity_model(read(spark, folder, "documents"), read(spark, folder, "labels"))
     return docs.where(model.column(F.col("text")) < queries.TOXIC)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of texts that are equal but for white space. Null and
+    empty texts are equal."""
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies. Texts without words and documents without
+    an id stay."""
     return drop_near_duplicates(docs, percent=NEAR)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of their source takes them, which may be never or twice."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of token ids, as ``pack`` returns them."""
     return pack(docs)
 
 

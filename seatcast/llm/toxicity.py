@@ -91,9 +91,9 @@ def interacting_terms(bags: list[np.ndarray], toxic: np.ndarray, common: np.ndar
     inside, outside = (part.T @ part for part in (present[toxic], present[~toxic]))
     n, m = np.diag(inside)[:, None], np.diag(outside)[:, None]
     distance = _distance(inside, outside, n, m)
-    both = inside + outside
-    # Shares of few documents are far from normal.
-    distance[(np.minimum(n, m) < 10) | (np.minimum(both, n + m - both) < 10)] = 0
+    # Shares are near normal only where several documents with the term, and without it, are expected for each label.
+    share = (inside + outside) / np.maximum(n + m, 1)
+    distance[np.minimum(n, m) * np.minimum(share, 1 - share) < 5] = 0
     strength = np.maximum(distance.max(0, initial=0), distance.max(1, initial=0))
     order = np.argsort(-strength, kind="stable")
     return common[order[strength[order] > PAIR_ERRORS]]

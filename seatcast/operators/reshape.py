@@ -95,6 +95,17 @@ def first_answers(df: DataFrame, id_col: str = "id", wave_col: str = "entry_wave
     return df.select(id_col, entry.alias(wave_col), *values).filter(F.col(wave_col).isNotNull())
 
 
+def long_to_panel(df: DataFrame, waves: Sequence[int], id_col: str = "id", wave_col: str = "wave") -> DataFrame:
+    """One row per respondent from one row per respondent and wave: every other column becomes a column
+    ``<name>W<wave>`` for each of ``waves``, null where there was no interview.
+
+    A respondent's few interviews meet in one aggregation; there is no pivot, which would keep a running value for every new column."""
+    columns = [c for c in df.columns if c not in (id_col, wave_col)]
+    kept = df.filter(F.col(wave_col).isin(list(waves)))
+    held = kept.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct(F.col(wave_col), F.struct(*columns)))).alias("held"))
+    return held.select(id_col, *[F.try_element_at("held", F.lit(w))[c].alias(f"{c}W{w}") for c in columns for w in waves])
+
+
 def drop_repeated_columns(df: DataFrame) -> DataFrame:
     """Only the first of several columns with the same name."""
     numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])

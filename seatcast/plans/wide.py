@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import (WAVE_COLUMN_PATTERN, first_w_stem, wave_number, wave_number_v1,
                                        wave_stem, wave_stem_v1)
-from seatcast.operators.reshape import first_answers, panel_to_long
+from seatcast.operators.reshape import first_answers, long_to_panel, panel_to_long
 from seatcast.plans.output import read_back, write_table
-from seatcast.sources.tables import read_table
+from seatcast.plans.panel import clean_panel
+from seatcast.session import work_path
+from seatcast.sources.tables import read_by_extension, read_table, write_csv
 
 MIN_WAVES, MAX_WAVES = 16, 25
 
@@ -60,3 +62,30 @@ def panel_entry_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each respondent's first answer to every question, whichever wave it came in, and the
     wave of their first interview. One pass over the rows, without a shuffle."""
     return first_answers(read_table(spark, root, "panel_wide"))
+
+
+def rows_that_differ(a: DataFrame, b: DataFrame) -> int:
+    """How many distinct rows occur more often in one table than in the other. Rows are compared by a digest of
+    all values, so wide ones are not shuffled."""
+    def digests(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(F.md5(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary")).alias("row"), F.lit(sign).alias("n"))
+    return digests(a, 1).union(digests(b, -1)).groupBy("row").agg(F.sum("n").alias("n")).filter("n <> 0").count()
+
+
+def panel_wide_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the clean panel with one row per respondent and a column per question and wave, as statistics
+    packages expect it, and return everyone's vote history.
+
+    The table is written as Parquet and as CSV. Both are loaded again, and the job fails if they differ in any value.
+    """
+    job, waves = "panel_wide_export", range(1, MAX_WAVES + 1)
+    clean = clean_panel(spark, root, job)
+    parquet = write_table(long_to_panel(clean, waves), job, root, "respondents.parquet")
+    exported = read_by_extension(spark, parquet)
+    text = work_path(spark, job, root, "respondents.csv")
+    write_csv(exported, text)
+    if different := rows_that_differ(exported, read_by_extension(spark, text, exported.schema, multi_line=True, keep_empty=True)):
+        raise ValueError(f"{different} rows differ between the exports {parquet} and {text}")
+    asked = clean.filter(F.col("wave").isin(list(waves))).groupBy(F.col("id").alias("own")).agg(F.count(F.lit(1)).cast("int").alias("n_waves"))
+    return (exported.join(asked, F.col("id").eqNullSafe(F.col("own")))
+            .select("id", "n_waves", *[f"generalElectionVoteW{w}" for w in waves]))

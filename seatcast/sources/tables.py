@@ -113,14 +113,18 @@ def read_table(spark: SparkSession, root: str, name: str, *, with_position: bool
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType | None = None,
-                    file_column: str | None = "source_file", multi_line: bool = False) -> DataFrame:
+                    file_column: str | None = "source_file", multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
     """Every CSV file under ``path`` (a file or a folder, extensions optional) as one
     table: header row, quoted fields may hold commas, empty fields are null. ``multi_line``
-    lets quoted fields hold line breaks, but then no file can be split. Without a ``schema`` the types are inferred, which costs an extra pass; give
+    lets quoted fields hold line breaks, but then no file can be split. With ``keep_empty`` a quoted empty
+    field is '' and only a bare one is null. Without a ``schema`` the types are inferred, which costs an extra pass; give
     one for large inputs. ``file_column`` keeps the name of the file each row came from,
     which is how stacked yearly files keep their origin."""
     reader = (spark.read.option("header", "true").option("multiLine", multi_line)
               .option("quote", '"').option("escape", '"').option("recursiveFileLookup", "true"))
+    if keep_empty:
+        # No text equals this null marker, so only bare empty fields are null.
+        reader = reader.options(nullValue="\0", emptyValue="")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     if file_column:
@@ -166,12 +170,19 @@ def read_mixed_csv(spark: SparkSession, path: str, file_column: str = "file_name
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def read_by_extension(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with CSV files that keep every text as it is: white space at its ends, quotes and line
+    breaks survive, '' is a quoted empty field and null a bare one."""
+    df.write.mode("overwrite").options(header=True, quote='"', escape='"', nullValue="", emptyValue='""',
+                                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def read_by_extension(spark: SparkSession, path: str, schema: StructType | None = None, **csv_options) -> DataFrame:
     """Pick the reader from the path's suffix: ``.csv`` or ``.parquet``. Any other
-    suffix raises, so a wrong file is never read as an empty table."""
+    suffix raises, so a wrong file is never read as an empty table. ``csv_options`` go to ``read_csv_folder``."""
     lower = path.rstrip("/").lower()
     if lower.endswith(".csv"):
-        return read_csv_folder(spark, path, schema, file_column=None)
+        return read_csv_folder(spark, path, schema, file_column=None, **csv_options)
     if lower.endswith(".parquet"):
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)

@@ -1,4 +1,4 @@
-"""Streaming seat answer shares from arriving panel interviews."""
+"""Seat answer shares and respondents' seat histories, kept current as panel interviews arrive."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -81,3 +81,40 @@ def panel_shares_stream(spark: SparkSession, source: str, work: str, max_files_p
 
 def panel_stream_seat_shares(spark: SparkSession, root: str) -> DataFrame:
     return panel_shares_stream(spark, table_path(root, "panel_waves"), work_path(spark, "panel_stream_seat_shares", root))
+
+
+def seat_stays(seats: DataFrame) -> DataFrame:
+    """Each respondent's stays from ``(id, wave, pcon_code)``: runs of waves with the same seat, skipping waves
+    without one. Of several seats in a wave the greatest code counts. A respondent has a row per wave at most, so the windows are small."""
+    by_wave = Window.partitionBy("id").orderBy("wave")
+    one = seats.groupBy("id", "wave").agg(F.max("pcon_code").alias("pcon_code"))
+    moved = one.withColumn("moved", (~F.lag("pcon_code").over(by_wave).eqNullSafe(F.col("pcon_code"))).cast("int"))
+    stays = moved.withColumn("stay", F.sum("moved").over(by_wave)).groupBy("id", "stay").agg(
+        F.first("pcon_code").alias("pcon_code"), F.min("wave").alias("first_wave"), F.max("wave").alias("last_wave"),
+        F.count(F.lit(1)).cast("int").alias("n_waves"))
+    return stays.select("id", "pcon_code", "first_wave", "last_wave", "n_waves",
+                        (F.col("stay") == F.max("stay").over(Window.partitionBy("id"))).alias("latest"))
+
+
+def seat_history_stream(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep track of where each respondent lived and when.
+
+    A batch adds up how often each respondent gave a seat in a wave, and the stays follow from these sums. So
+    late rows may lengthen, split or join stays, and neither order nor repeats nor batches change
+    the result. Rows without an id, wave or seat tell nothing and are left out.
+    """
+    key = ["id", "wave", "pcon_code"]
+    seats = MergedChanges(spark, f"{work}/seats", key, "n")
+    rows = parquet_stream(spark, source, PANEL_WAVES, max_files_per_trigger).select(*key).dropna().filter("pcon_code <> ''")
+
+    def write_seats(batch: DataFrame, batch_id: int) -> None:
+        seats.write(batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    run_available(rows.writeStream.foreachBatch(write_seats), f"{work}/checkpoint")
+    if (given := seats.read()) is None:
+        return spark.createDataFrame([], "id bigint, pcon_code string, first_wave int, last_wave int, n_waves int, latest boolean")
+    return seat_stays(given)
+
+
+def respondent_seat_history(spark: SparkSession, root: str) -> DataFrame:
+    return seat_history_stream(spark, table_path(root, "panel_waves"), work_path(spark, "respondent_seat_history", root))

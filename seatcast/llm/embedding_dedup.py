@@ -20,54 +20,81 @@ BITS = 48
 ROWS = 4096
 #: Vectors in a block that is compared with another one, and rings that the linking angle is divided into.
 BLOCK, RINGS = 2048, 16
-#: Share of isolated pairs at the linking angle that all passes together may miss, and the fewest passes.
+#: Members up to which the vectors of a group are compared one by one to count their links.
+SMALL = 64
+#: Share of isolated pairs at the linking angle that all passes together may miss, and the fewest passes for labels
+#: wider than the window.
 MISSED, LEAST_PASSES = 0.001, 8
-#: What a range of the sorted vectors yields: links, and the vectors at its ends with their place in it.
+#: What a range of the sorted vectors yields: rows of one group, and the vectors at its ends with their place in it.
 FOUND = "src long, dst long, part int, at int, held long, row long, label long, pass int, vector array<double>"
 
 
-def _unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of usable rows as unit rows by length of vector, and which rows are usable."""
-    values = column.to_pylist()
-    rows = [np.array(v, np.float64) if v and None not in v else np.zeros(1) for v in values]
-    norms = np.array([np.linalg.norm(r) for r in rows])
-    return rows, np.isfinite(norms) & (norms > 0)
+def _keys(seed: int):
+    """Sort keys of each vector, as many as its label has passes: the signs of the products of its offset from the
+    label's centre with random directions, concatenated."""
+    directions: dict[tuple[int, int], np.ndarray] = {}
+    weights = 1 << np.arange(BITS, dtype=np.int64)[::-1]
 
-
-def _keys(passes: int, seed: int):
-    """Sort keys of each vector: in each pass, the signs of its products with random
-    directions, concatenated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                rows, usable = _unit_rows(part.column(2))
-                keys: list[list[int]] = [[] for _ in rows]
-                for width in {len(r) for r, ok in zip(rows, usable, strict=True) if ok}:
-                    own = [i for i, r in enumerate(rows) if usable[i] and len(r) == width]
-                    directions = np.random.default_rng((seed, width)).standard_normal((width, passes * BITS))
-                    signs = (np.stack([rows[i] for i in own]) @ directions > 0).reshape(len(own), passes, BITS)
-                    for i, key in zip(own, signs @ (1 << np.arange(BITS, dtype=np.int64)[::-1]), strict=True):
-                        keys[i] = key.tolist()
+                passes = part.column(3).to_numpy()
+                offsets = [np.asarray(v, np.float64) for v in part.column(4).to_pylist()]
+                widths = np.array([len(v) for v in offsets])
+                keys: list[list[int]] = [[] for _ in offsets]
+                for width in np.unique(widths).tolist():
+                    own = np.flatnonzero(widths == width)
+                    rows = np.stack([offsets[i] for i in own])
+                    for k in range(passes[own].max()):
+                        if (width, k) not in directions:
+                            directions[width, k] = np.random.default_rng((seed, width, k)).standard_normal((width, BITS))
+                        taking = passes[own] > k
+                        for i, key in zip(own[taking], (rows[taking] @ directions[width, k] > 0) @ weights, strict=True):
+                            keys[i].append(int(key))
                 yield pa.record_batch({"row": part.column(0), "label": part.column(1), "vector": part.column(2),
                                        "keys": pa.array(keys, pa.list_(pa.int64()))})
     return run
 
 
-def passes_needed(rows: int, window: int, least: float) -> int:
+def passes_needed(rows: Column, spread: Column, window: int, least: float) -> Column:
     """Passes that bring all but ``MISSED`` of the pairs at the linking angle within ``window`` of each other, among
-    ``rows`` vectors that point evenly in all directions.
+    ``rows`` vectors whose squared distance from their centre is ``spread`` on average.
 
     So many vectors share about log2(rows / window) leading bits with their neighbours in the window. Two vectors
-    agree on each bit with a probability of one minus their angle's share of a half turn.
+    agree on each bit with a probability of one minus their angle's share of a half turn. The angle is the one seen
+    from the centre, which is wider the more crowded the vectors are. One pass compares all of up to ``window`` vectors.
     """
-    met = (1 - math.acos(least) / math.pi) ** max(0.0, math.log2(max(rows, 1) / window))
-    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-met)) if met < 1 else 1)
+    angle = F.acos(F.greatest(F.lit(0.0), 1 - (1 - least) / spread))
+    met = F.pow(1 - angle / math.pi, F.log2(rows / window))
+    needed = F.ceil(math.log(MISSED) / F.log1p(-met)).cast("int")
+    return F.when(rows <= window, 1).otherwise(F.greatest(F.lit(LEAST_PASSES), needed))
+
+
+def _with_passes(unique: DataFrame, window: int, least: float, passes: int | None) -> DataFrame:
+    """``unique(row, label, vector)`` with the number of ``passes`` of its label and the unit vector's ``offset`` from
+    the label's centre. Vectors of another length have a centre of their own."""
+    norm = F.sqrt(_product(F.col("vector"), F.col("vector")))
+    units = unique.withColumn("norm", norm).select(
+        "row", "label", "vector", F.size("vector").alias("width"), F.transform("vector", lambda x: x / F.col("norm")).alias("unit"))
+    width = units.agg(F.max("width")).first()[0] or 0
+    centres = stored(units.groupBy("label", "width").agg(
+        F.count("*").alias("rows"), F.array(*[F.avg(F.get("unit", F.lit(i))) for i in range(width)]).alias("centre")), "centres")
+    placed = units.join(centres, ["label", "width"]).withColumn(
+        "offset", F.zip_with("unit", F.slice("centre", F.lit(1), F.col("width")), lambda x, m: x - m))
+    if passes is not None:
+        return placed.select("row", "label", "vector", F.lit(passes).alias("passes"), "offset")
+    # Vectors closer to the centre than this are mostly close to each other, so they find one another anyway.
+    apart = _product(F.col("offset"), F.col("offset"))
+    spread = (placed.select("label", "width", "rows", apart.alias("apart")).groupBy("label", "width", "rows")
+              .agg(F.coalesce(F.avg(F.when(F.col("apart") > 1 - least, F.col("apart"))), F.lit(1.0)).alias("spread")))
+    needed = stored(spread.select("label", "width", passes_needed(F.col("rows"), F.col("spread"), window, least).alias("passes")), "passes")
+    return placed.join(needed, ["label", "width"]).select("row", "label", "vector", "passes", "offset")
 
 
 def _neighbours(window: int, least: float):
-    """Compare each vector with the ``window`` before it in the partition's order. The first and last ``window``
-    vectors come out too, placed from 0 upwards and from -1 downwards, for ``_links_across``."""
+    """Group each vector with close ones among the ``window`` before it in the partition's order. The first and last
+    ``window`` vectors come out too, placed from 0 upwards and from -1 downwards, for ``_groups_across``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: pd.DataFrame | None = None
         number, seen = TaskContext.get().partitionId(), 0
@@ -84,20 +111,34 @@ def _neighbours(window: int, least: float):
                 seen += new
                 part = part if held is None else pd.concat([held, part])
                 held = part.iloc[-window:]
-                yield _found(_close(part, len(part) - new, window, least))
+                yield _found(_grouped(part, len(part) - new, window, least))
         if held is not None:
             yield ends(held, -len(held))
     return run
 
 
+def _links_within(least: float):
+    """All links between vectors of one label, in labels of up to ``SMALL`` vectors that lie side by side."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None
+        for frame in frames:
+            for start in range(0, len(frame), ROWS):
+                part = frame.iloc[start:start + ROWS]
+                new = len(part)
+                part = part if held is None else pd.concat([held, part])
+                held = part.iloc[-SMALL:]
+                yield _close(part, len(part) - new, SMALL, least)
+    return run
+
+
 def _found(frame: pd.DataFrame) -> pd.DataFrame:
     """``frame`` with the columns of ``FOUND``; those it lacks are null."""
     names = [c.split()[0] for c in FOUND.split(", ")]
     return pd.DataFrame({c: frame[c] if c in frame else pd.Series([None] * len(frame), frame.index, object) for c in names})
 
 
-def _links_across(ends: DataFrame, window: int, least: float) -> DataFrame:
-    """Links between vectors of different ranges that lie within ``window`` of each other in the whole order: the last
+def _groups_across(ends: DataFrame, window: int, least: float) -> DataFrame:
+    """Groups of close vectors of different ranges that lie within ``window`` of each other in the whole order: the last
     vectors before each range are compared with its first ones."""
     sizes = sorted(tuple(r) for r in ends.where("at = -1").select("part", "held").collect())
     carried = []
@@ -113,17 +154,49 @@ def _links_across(ends: DataFrame, window: int, least: float) -> DataFrame:
     first = ends.where("at >= 0").select(F.col("part").alias("into"), "at", *columns)
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        return _close(frame.sort_values("at"), int((frame["at"] < 0).sum()), window, least)
+        return _grouped(frame.sort_values("at"), int((frame["at"] < 0).sum()), window, least)
     return last.union(first).groupBy("into").applyInPandas(run, "src long, dst long")
 
 
-def _close(frame: pd.DataFrame, first: int, window: int, least: float) -> pd.DataFrame:
-    rows, labels, passes = (frame[c].to_numpy() for c in ("row", "label", "pass"))
+def _units(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as unit rows, filled up with zeros, and their lengths."""
     sizes = np.array([len(v) for v in frame["vector"]])
     unit = np.zeros((len(frame), max(sizes, default=0)))
     for i, vector in enumerate(frame["vector"]):
         unit[i, :len(vector)] = vector
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True), sizes
+
+
+def _grouped(frame: pd.DataFrame, first: int, window: int, least: float) -> pd.DataFrame:
+    """Rows from ``first`` on, and those up to ``window`` before them, with a row that close vectors join them to.
+    There is at most one such pair for each row of a block, however many vectors are close."""
+    rows = frame["row"].to_numpy()
+    unit, sizes = _units(frame)
+    kind = np.stack([frame["label"].to_numpy(), frame["pass"].to_numpy(), sizes], 1)
+    found = [np.zeros((0, 2), np.int64)]
+    for start in range(first, len(frame), window):
+        low, high = max(0, start - window), min(start + window, len(frame))
+        i, j = np.nonzero(unit[start:high] @ unit[low:high].T >= least)
+        i += start - low
+        same = (i > j) & (kind[low + i] == kind[low + j]).all(1)
+        i, j = i[same], j[same]
+        if not len(i):
+            continue
+        group, before = np.arange(high - low), None
+        while before is None or (group != before).any():
+            before = group.copy()
+            np.minimum.at(group, i, before[j])
+            np.minimum.at(group, j, before[i])
+            group = group[group]
+        joined = np.flatnonzero(group != np.arange(high - low))
+        found.append(np.stack([rows[low + group[joined]], rows[low + joined]], 1))
+    return pd.DataFrame(np.concatenate(found), columns=["src", "dst"], dtype="int64")
+
+
+def _close(frame: pd.DataFrame, first: int, window: int, least: float) -> pd.DataFrame:
+    """Links between each row from ``first`` on and the ``window`` before it."""
+    rows, labels, passes = (frame[c].to_numpy() for c in ("row", "label", "pass"))
+    unit, sizes = _units(frame)
     found = []
     for back in range(1, min(window, len(frame) - 1) + 1):
         i = np.arange(max(first, back), len(frame))
@@ -195,7 +268,7 @@ def links_in_groups(members: DataFrame, least: float) -> DataFrame:
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            label_column: str = "label", least: float = 0.93, passes: int | None = None,
-                           window: int = 64, seed: int = 11) -> DataFrame:
+                           window: int = 512, seed: int = 11) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``, and group them.
 
     Returns one row per input row: the id, ``n_links`` (other vectors it was linked with),
@@ -207,39 +280,37 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     How it works: equal vectors of a label are one node that counts as often as it occurs,
     so copies cost nothing however many there are. In each pass the nodes are sorted by a key of concatenated
     random sign bits, and each is compared with the ``window`` nodes before it in double precision. Close vectors
-    agree on long key prefixes, so each pass is likely to bring them near each other. The larger a label, the more
-    vectors come between them, so the number of ``passes`` follows from the largest label unless it is given
-    (``passes_needed``). Links of all passes are united.
+    agree on long key prefixes, so each pass is likely to bring them near each other. The bits are taken from the
+    label's centre, as learned vectors often point in similar directions. The larger and the more crowded a label, the
+    more vectors come between close ones, so each label's number of ``passes`` follows from its size and spread unless
+    it is given (``passes_needed``). Groups of all passes are united.
     A group of near copies that exceeds the window is still joined, through links between neighbours in the order.
-    The passes miss some links inside groups, so all links are counted anew within each group: by comparing
-    all members where they fit the window, else by ``links_in_groups``.
+    All links are counted anew within each group: by comparing all members of small ones, else by ``links_in_groups``.
     """
     slim = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(label_column).cast("long").alias("label"),
                           F.col(vector_column).cast("array<double>").alias("vector"), F.col(id_column).cast("long").alias("id"))
     table = stored(slim, "vectors")
-    if passes is None:
-        sizes = table.select("label", F.xxhash64("vector").alias("print")).distinct().where("label is not null").groupBy("label").count()
-        passes = passes_needed(sizes.agg(F.max("count")).first()[0] or 0, window, least)
-    keyed = table.select("row", "label", "vector").mapInArrow(
-        _keys(passes, seed), "row long, label long, vector array<double>, keys array<long>")
-    usable = keyed.where("label is not null and size(keys) > 0").withColumn("print", F.sha2(F.to_json("vector").cast("binary"), 256))
-    copies = stored(usable.select("row", "label", "print", "keys", "vector"), "keys")
+    squares = _product(F.col("vector"), F.col("vector"))  # null with a null component; NaN counts as above infinity
+    usable = table.where(F.col("label").isNotNull() & (squares > 0) & (squares < float("inf")))
+    copies = stored(usable.select("row", "label", F.sha2(F.to_json("vector").cast("binary"), 256).alias("print"), "vector"), "copies")
     nodes = stored(copies.groupBy("label", "print").agg(F.min("row").alias("node"), F.count("*").alias("copies")), "nodes")
-    spread = (copies.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-              .select("row", "label", "vector", F.posexplode("keys").alias("pass", "key")))
+    unique = stored(copies.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select("row", "label", "vector"), "unique")
+    keyed = stored(_with_passes(unique, window, least, passes).mapInArrow(
+        _keys(seed), "row long, label long, vector array<double>, keys array<long>"), "keys")
+    spread = keyed.select("row", "label", "vector", F.posexplode("keys").alias("pass", "key"))
     ordered = spread.repartitionByRange("label", "pass", "key", "row").sortWithinPartitions("label", "pass", "key", "row")
     found = stored(ordered.mapInPandas(_neighbours(window, least), FOUND), "found")
-    links = found.where("src is not null").select("src", "dst").union(_links_across(found.where("at is not null"), window, least))
+    links = found.where("src is not null").select("src", "dst").union(_groups_across(found.where("at is not null"), window, least))
     groups = stored(connected_components(links), "groups")
 
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
-    members = stored(copies.select(F.col("row").alias("node"), "vector").join(sized, "node")
+    members = stored(unique.select(F.col("row").alias("node"), "vector").join(sized, "node")
                      .join(nodes.select("node", "copies"), "node"), "grouped")
-    in_large = members.where(F.col("size") > window).drop("size")
-    links = (members.where(F.col("size") <= window)
+    in_large = members.where(F.col("size") > SMALL).drop("size")
+    links = (members.where(F.col("size") <= SMALL)
              .select(F.col("node").alias("row"), F.col("component").alias("label"), F.lit(0).alias("pass"), "vector")
              .repartition("label").sortWithinPartitions("label")
-             .mapInPandas(_neighbours(window, least), FOUND).where("src is not null").select("src", "dst"))
+             .mapInPandas(_links_within(least), "src long, dst long"))
     both = links.union(links.select("dst", "src"))
     counts = (both.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
               .groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("others"))

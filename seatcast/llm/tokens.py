@@ -2,7 +2,8 @@
 
 The word-level vocabulary drops white space and never joins two words, so a text's ids
 are the ids of its words in order. Words repeat far more often than texts, which makes
-one lookup per word several times as fast as encoding each text.
+one lookup per word several times as fast as encoding each text. A special token's name
+inside a text becomes that token's id, as the tokenizers library does by default.
 """
 
 from __future__ import annotations
@@ -45,8 +46,6 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token's name inside a text is ordinary text.
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.known: dict[bytes, bytes] = {}

@@ -9,6 +9,8 @@ from seatcast.operators.aggregate import share_of_group
 from seatcast.operators.encode import one_hot
 from seatcast.operators.lookup import latest_first_appearance, lookup_join, rename_clashes
 from seatcast.operators.reshape import drop_repeated_columns, melt, pivot_first
+from seatcast.plans.panel import latest_interviews, latest_of_repeated
+from seatcast.sources.tables import PANEL_WAVES
 
 
 def _rows(df):
@@ -54,3 +56,21 @@ def test_latest_first_appearance_and_lookup(spark):
     assert _rows(lookup_join(probe, nulls, ["p"], ["k"], null_safe=True)) == [(1, None), (1, None), (None, "none")]
     left, right = rename_clashes(seen, latest, ["k"])
     assert left.join(right, "k").columns == ["k", "v_x", "t", "v_y"]
+
+
+def _interviews(spark, n=400):
+    """Made-up interviews in four partitions; every 20th comes three times, once with a later end, and some lack a wave."""
+    given = {"id": "id", "wave": "IF(id % 7 = 0, NULL, id % 5)", "starttime": "'2020-01-01 10:00:00'", "endtime": "concat('2020-01-01 11:00:0', k)",
+             "gender": "concat(k, ' answers')", "mii_text": "repeat(sha2(cast(id AS string), 512), 20)"}
+    rows = spark.range(0, n, 1, 4).selectExpr("id", "explode(IF(id % 20 = 0, array(1, 2, 2), array(1))) AS k", "spark_partition_id() AS part")
+    return rows.select("part", *[F.expr(given.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in PANEL_WAVES])
+
+
+def test_only_repeated_interviews_are_moved(spark):
+    rows = _interviews(spark)
+    found = latest_of_repeated(rows, F.lit(True))
+    assert _rows(found) == _rows(latest_of_repeated(rows, F.lit(True), most=3)) == _rows(latest_interviews(rows))
+    first = F.col("gender") == "1 answers"
+    assert _rows(latest_of_repeated(rows, first)) == _rows(latest_interviews(rows.filter(first)))
+    assert found.count() == 400 and found.filter("gender = '2 answers'").count() == 20
+    assert found.filter("id % 20 <> 0 AND part <> spark_partition_id()").count() == 0

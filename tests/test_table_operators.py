@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from seatcast.functions.scalar import row_sum
@@ -9,7 +11,7 @@ from seatcast.operators.aggregate import share_of_group
 from seatcast.operators.encode import one_hot
 from seatcast.operators.lookup import latest_first_appearance, lookup_join, rename_clashes
 from seatcast.operators.reshape import drop_repeated_columns, melt, pivot_first
-from seatcast.plans.panel import latest_interviews, latest_of_repeated
+from seatcast.plans.panel import latest_interviews, latest_of_repeated, wave_fieldwork_summary
 from seatcast.sources.tables import PANEL_WAVES
 
 
@@ -74,3 +76,13 @@ def test_only_repeated_interviews_are_moved(spark):
     assert _rows(latest_of_repeated(rows, first)) == _rows(latest_interviews(rows.filter(first)))
     assert found.count() == 400 and found.filter("gender = '2 answers'").count() == 20
     assert found.filter("id % 20 <> 0 AND part <> spark_partition_id()").count() == 0
+
+
+def test_fieldwork_summary_shuffles_no_text(spark, tmp_path, capsys):
+    _interviews(spark).drop("part").write.parquet(f"{tmp_path}/panel_waves.parquet")
+    found = wave_fieldwork_summary(spark, str(tmp_path))
+    assert {r["wave"]: r["n_rows"] for r in found.collect()} == Counter(i % 5 for i in range(400) if i % 7 for _ in range(1 if i % 20 else 2))
+    capsys.readouterr()
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("mii_text" in line for line in shuffles)

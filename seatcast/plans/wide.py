@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from seatcast.functions.scalar import (WAVE_COLUMN_PATTERN, first_w_stem, wave_number, wave_number_v1,
                                        wave_stem, wave_stem_v1)
 from seatcast.operators.reshape import first_answers, long_to_panel, panel_to_long
-from seatcast.plans.output import read_back, write_table
-from seatcast.plans.panel import clean_panel
+from seatcast.plans.output import read_back, write_bucketed, write_table
+from seatcast.plans.panel import clean_panel, row_hash
 from seatcast.session import work_path
 from seatcast.sources.tables import read_by_extension, read_table, write_csv
 
@@ -65,21 +65,21 @@ def panel_entry_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_that_differ(a: DataFrame, b: DataFrame) -> int:
-    """How many distinct rows occur more often in one table than in the other. Rows are compared by a digest of
+    """How many distinct rows occur more often in one table than in the other. Rows are compared by a hash of
     all values, so wide ones are not shuffled."""
-    def digests(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(F.md5(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary")).alias("row"), F.lit(sign).alias("n"))
-    return digests(a, 1).union(digests(b, -1)).groupBy("row").agg(F.sum("n").alias("n")).filter("n <> 0").count()
+    def hashes(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(row_hash(df).alias("row"), F.lit(sign).alias("n"))
+    return hashes(a, 1).union(hashes(b, -1)).groupBy("row").agg(F.sum("n").alias("n")).filter("n <> 0").count()
 
 
 def panel_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the clean panel with one row per respondent and a column per question and wave, as statistics
     packages expect it, and return everyone's vote history.
 
-    The table is written as Parquet and as CSV. Both are loaded again, and the job fails if they differ in any value.
+    The table is written as Parquet and as gzipped CSV. Both are loaded again, and the job fails if they differ in any value.
     """
     job, waves = "panel_wide_export", range(1, MAX_WAVES + 1)
-    clean = clean_panel(spark, root, job)
+    clean = write_bucketed(clean_panel(spark, root, job), "id", job, root, "by_respondent")
     parquet = write_table(long_to_panel(clean, waves), job, root, "respondents.parquet")
     exported = read_by_extension(spark, parquet)
     text = work_path(spark, job, root, "respondents.csv")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatcast.operators.reshape import long_to_panel
 from seatcast.plans.forecast import forecast_ranges
+from seatcast.plans.output import write_bucketed
 from seatcast.plans.panel import panel_clean_load
 from seatcast.plans.wide import panel_wide_export, rows_that_differ
 from seatcast.sources.tables import PANEL_WAVES, read_by_extension, write_csv
@@ -29,6 +30,20 @@ def test_texts_survive_in_every_format(spark, tmp_path):
     assert rows_that_differ(table, back.withColumn("textW2", F.when(F.col("id") == 1, "").otherwise(F.col("textW2")))) == 2
 
 
+def test_interviews_meet_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr("id % 100000 AS id", "cast(id DIV 100000 AS int) + 1 AS wave", "cast(id AS string) AS text")
+    for _ in range(2):  # A later run overwrites the table.
+        table = long_to_panel(write_bucketed(rows, "id", "test_bucketed", str(tmp_path), "rows"), [1, 2, 3])
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+        assert table.filter("textW1 = id AND textW2 = id + 100000 AND textW3 = id + 200000").count() == table.count() == 100_000
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("seatcast_")]
+
+
+def test_csv_files_are_compressed(spark, tmp_path):
+    write_csv(spark.range(3), f"{tmp_path}/t.csv")
+    assert list((tmp_path / "t.csv").glob("part-*.csv.gz")) and not list((tmp_path / "t.csv").glob("part-*.csv"))
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_wide_export_holds_every_vote(spark, folder, request):
     folder = request.getfixturevalue(folder)

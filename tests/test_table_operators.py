@@ -11,7 +11,9 @@ from seatcast.operators.aggregate import share_of_group
 from seatcast.operators.encode import one_hot
 from seatcast.operators.lookup import latest_first_appearance, lookup_join, rename_clashes
 from seatcast.operators.reshape import drop_repeated_columns, melt, pivot_first
-from seatcast.plans.panel import latest_interviews, latest_of_repeated, wave_fieldwork_summary
+from seatcast.plans import features as feature_plans
+from seatcast.plans import panel as panel_plans
+from seatcast.plans.panel import latest_interviews, latest_of_repeated, respondent_locations, wave_fieldwork_summary
 from seatcast.sources.tables import PANEL_WAVES
 
 
@@ -86,3 +88,23 @@ def test_fieldwork_summary_shuffles_no_text(spark, tmp_path, capsys):
     found.explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("mii_text" in line for line in shuffles)
+
+
+def test_feature_table_finds_locations_once(spark, small_dir, monkeypatch):
+    calls = []
+
+    def counted(rows):
+        calls.append(rows)
+        return respondent_locations(rows)
+
+    for module in (panel_plans, feature_plans):
+        monkeypatch.setattr(module, "respondent_locations", counted)
+    table, _ = feature_plans.feature_table(spark, small_dir)
+    assert len(calls) == 1 and table.filter("pcon25cd IS NOT NULL").count() > 0
+
+
+def test_location_is_the_code_that_came_last(spark):
+    """Made-up codes: B comes first in a later wave than A, which returns; a blank or missing one never counts."""
+    rows = [(1, 1, "A", "m"), (1, 2, "B", ""), (1, 3, "A", None), (1, 4, "", "m"), (2, 1, "A", None), (2, 1, "C", None), (3, 5, None, "")]
+    assert _rows(respondent_locations(spark.createDataFrame(rows, "id long, wave int, pcon_code string, msoa11 string"))) == [
+        (1, "B", "m"), (2, "C", None), (3, None, None)]

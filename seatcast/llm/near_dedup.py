@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.components import EDGE, UnionFind, connected_components
-from seatcast.llm.tables import numbered, stored, unused
+from seatcast.llm.tables import numbered, small_batches, stored, unused
 from seatcast.llm.words import mix, slices, word_hashes
 
 WORDS = 5
@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     row = F.col(row_column) if row_column else F.monotonically_increasing_id()
     slim = docs.select(row.alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    described = stored(slim.mapInArrow(_describe(band_rows(percent)), "row long, id long, n_shingles long, digest binary, bands array<long>"),
-                       "signatures")
+    described = slim.mapInArrow(_describe(band_rows(percent)), "row long, id long, n_shingles long, digest binary, bands array<long>")
+    with small_batches(docs.sparkSession):
+        described = stored(described, "signatures")
     nodes = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "nodes")
     firsts = described.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     # A second scan finds a document again by its row number if it has a lasting one, else by its id.
@@ -191,7 +192,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeats = described.groupBy(key, "digest").agg(F.count("*").alias("rows")).where("rows > 1")
     if not row_column and not repeats.isEmpty():
         sets = sets.dropDuplicates(["row"])  # Several tasks met the same id and set.
-    sets = stored(sets, "shingles")
+    with small_batches(docs.sparkSession):
+        sets = stored(sets, "shingles")
     sizes = members.where("row = first").select("first", F.col("n_shingles").alias("first_size")).distinct()
     pairs = (members.where("row <> first").select("row", "first", "n_shingles").distinct().join(sizes, "first")
              .where(100 * F.least("n_shingles", "first_size") >= percent * F.greatest("n_shingles", "first_size"))

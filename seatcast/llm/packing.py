@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.llm.tables import small_batches, stored
 from seatcast.llm.tokens import tokenizer_path, word_encoder
 from seatcast.llm.words import slices
 
@@ -149,7 +150,8 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     How it works: documents stay in the order of their partition, so no text is shuffled.
     Each task plans about a million ids at a time: windows end at documents or sentences
-    where that costs little padding, and inside a sentence only where none ends in reach.
+    where that costs little padding, and inside a sentence only where none ends in reach. The
+    pieces, which hold no text, are written to the shared folder.
     """
     path = tokenizer_path(tokenizer)
 
@@ -168,5 +170,6 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     slim = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                        F.spark_partition_id().alias("part"))
-    pieces = slim.mapInArrow(run, PIECES)
+    with small_batches(docs.sparkSession):
+        pieces = stored(slim.mapInArrow(run, PIECES), "pieces")
     return pieces.withColumnRenamed("doc_id", id_column)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.session import shared_dir
+from seatcast.session import setting, shared_dir
 from seatcast.sources.tables import table_path
 
+#: Bytes of texts that go to Python at a time.
+BATCH_BYTES = 1 << 20
+
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A folder that no other run uses, below the shared folder."""
@@ -27,6 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """What is written within a ``with`` block hands its rows to Python about ``BATCH_BYTES`` at a time. By default ten thousand
+    rows go together, which for whole texts fills tens of megabytes several times over, in Spark and in Python, for every task."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from seatcast.llm import exact_dedup, mixing, near_dedup, queries, secret_scan
+from seatcast.llm import exact_dedup, mixing, near_dedup, packing, queries, secret_scan
 from seatcast.llm.samples import labelled_sample
 
 
@@ -25,6 +25,22 @@ def test_columns_named_like_helpers_stay(spark, operator):
     assert {tuple(r) for r in found.collect()} == set(rows)
 
 
+@pytest.mark.parametrize("module, operator", [(near_dedup, near_dedup.near_duplicates), (packing, packing.pack)], ids=["near_duplicates", "pack"])
+def test_texts_go_to_python_in_small_batches(spark, monkeypatch, module, operator):
+    cut = module.slices
+
+    def small(batches):
+        for batch in batches:
+            assert batch.nbytes < 2 << 20
+            yield from cut([batch])
+
+    monkeypatch.setattr(module, "slices", small)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.concat("id", F.repeat(F.lit(" word"), 600)).alias("text"))
+    assert operator(docs).select("doc_id").distinct().count() == 2000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_long_texts_are_learned_from(spark):
     docs = spark.createDataFrame([(i, "word " * (20_000 if i < 5 else 3)) for i in range(20)], "id long, text string")
     labels = docs.select("id", F.when(F.col("id") < 5, 1).otherwise(0).alias("label"))

@@ -15,7 +15,7 @@ from seatcast.llm.exact_dedup import drop_copies
 from seatcast.llm.mixing import mixed_documents
 from seatcast.llm.near_dedup import drop_near_duplicates
 from seatcast.llm.packing import pack
-from seatcast.llm.tables import read, stored
+from seatcast.llm.tables import read, small_batches, stored
 
 #: Percent of shared five-word runs from which two documents are near copies.
 NEAR = 80
@@ -65,5 +65,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     folder and read again by the next one."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with small_batches(spark):  # Toxicity is scored as the result is written.
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)

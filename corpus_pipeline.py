@@ -15,7 +15,7 @@ from seatcast.llm.exact_dedup import drop_copies
 from seatcast.llm.mixing import mixed_documents
 from seatcast.llm.near_dedup import drop_near_duplicates
 from seatcast.llm.packing import pack
-from seatcast.llm.tables import read, small_batches, stored
+from seatcast.llm.tables import read, stored
 
 #: Percent of shared five-word runs from which two documents are near copies.
 NEAR = 80
@@ -24,9 +24,10 @@ NEAR = 80
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the rejection threshold. The model learns from
     a sample of the folder's labelled documents. Null and empty texts hold no terms, so they
-    score the corpus's share of toxic documents and stay; without labels everything does."""
+    score the corpus's share of toxic documents and stay; without labels everything does.
+    The result is written here, so that texts are scored in small batches."""
     model = queries.toxicity_model(read(spark, folder, "documents"), read(spark, folder, "labels"))
-    return docs.where(model.column(F.col("text")) < queries.TOXIC)
+    return stored(docs.where(model.column(F.col("text")) < queries.TOXIC), "harmless")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,6 +66,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     folder and read again by the next one."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
-        with small_batches(spark):  # Toxicity is scored as the result is written.
-            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)

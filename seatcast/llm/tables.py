@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from seatcast.sources.tables import table_path
 
 #: Bytes of texts that go to Python at a time.
 BATCH_BYTES = 1 << 20
+#: Rows that a scan decodes at a time.
+SCAN_ROWS = 256
 
 
 def new_path(spark: SparkSession, name: str) -> str:
@@ -24,17 +27,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage without tying the rows to one executor, and it freezes row
-    numbers and random choices: a task that is run again reads what was written.
+    numbers and random choices: a task that is run again reads what was written. Rows
+    are read and handed to Python in small batches.
     """
     path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """What is written within a ``with`` block hands its rows to Python about ``BATCH_BYTES`` at a time. By default ten thousand
-    rows go together, which for whole texts fills tens of megabytes several times over, in Spark and in Python, for every task."""
-    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What is written within a ``with`` block reads ``SCAN_ROWS`` rows at a time and hands them to Python about ``BATCH_BYTES`` at a
+    time. By default thousands of rows go together, which for whole texts fills tens of megabytes several times over, in Spark and in
+    Python, for every task."""
+    with (setting(spark, "spark.sql.parquet.columnarReaderBatchSize", SCAN_ROWS),
+          setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)):
+        yield
 
 
 def unused(df: DataFrame, name: str) -> str:

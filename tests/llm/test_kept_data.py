@@ -9,6 +9,7 @@ import re
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seatcast.llm import exact_dedup, mixing, near_dedup, packing, queries, secret_scan
@@ -41,6 +42,21 @@ def test_texts_go_to_python_in_small_batches(spark, monkeypatch, module, operato
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_whole_texts_are_read_few_at_a_time(spark, monkeypatch, tmp_path):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before, write, rows = spark.conf.get(setting), DataFrameWriter.parquet, []
+
+    def noted(self, path, *args, **options):
+        rows.append(int(spark.conf.get(setting)))
+        write(self, path, *args, **options)
+
+    spark.createDataFrame([(i, f"text {i // 2}") for i in range(10)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert exact_dedup.drop_copies(spark.read.parquet(f"{tmp_path}/docs")).count() == 5
+    assert rows and max(rows) <= 512
+    assert spark.conf.get(setting) == before
+
+
 def test_long_texts_are_learned_from(spark):
     docs = spark.createDataFrame([(i, "word " * (20_000 if i < 5 else 3)) for i in range(20)], "id long, text string")
     labels = docs.select("id", F.when(F.col("id") < 5, 1).otherwise(0).alias("label"))
